@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import attributes as attr
 from basketry.operators import cf
 from basketry.operators import cleaning as cl
+from basketry.operators import features as feat
 from basketry.session import checkpoint_root
 from basketry.sources.raw import RawTables
 
@@ -95,6 +96,14 @@ class Workspace:
     def item_long(self) -> DataFrame:
         return attr.item_attributes_long(self.raw.products)
 
+    @stage()
+    def item_features(self) -> DataFrame:
+        return feat.item_features(self.clean_products())
+
+    @stage()
+    def customer_features(self) -> DataFrame:
+        return feat.customer_features(self.clean_customers())
+
     # ---- similarity -----------------------------------------------------------
     @stage()
     def pairs(self) -> DataFrame:

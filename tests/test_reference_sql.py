@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same
 
-from basketry.plans import clean, products, similarity
+from basketry.plans import activity, clean, features, orders, products, similarity
 
 CASES = [
     (clean.clean_transactions, clean.CLEAN_TRANSACTIONS_SQL),
@@ -45,3 +45,29 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_same(query(spark, folder), folder, sql)
+
+
+MORE = [
+    (orders.product_popularity, orders.PRODUCT_POPULARITY_SQL),
+    (orders.orders_per_customer, orders.ORDERS_PER_CUSTOMER_SQL),
+    (orders.order_type_counts, orders.ORDER_TYPE_COUNTS_SQL),
+    (orders.payment_counts, orders.PAYMENT_COUNTS_SQL),
+    (orders.key_totals, orders.KEY_TOTALS_SQL),
+    (orders.row_frequency, orders.ROW_FREQUENCY_SQL),
+    (orders.attribute_counts, orders.ATTRIBUTE_COUNTS_SQL),
+    (orders.order_summary, orders.ORDER_SUMMARY_SQL),
+    (activity.web_product_interest, activity.WEB_PRODUCT_INTEREST_SQL),
+    (activity.conversion_funnel, activity.CONVERSION_FUNNEL_SQL),
+    (activity.mail_engagement, activity.MAIL_ENGAGEMENT_SQL),
+    (activity.sessions_per_customer_month, activity.SESSIONS_PER_CUSTOMER_MONTH_SQL),
+    (activity.customer_activity_features, activity.CUSTOMER_ACTIVITY_FEATURES_SQL),
+    (activity.customer_profile_history, activity.CUSTOMER_PROFILE_HISTORY_SQL),
+    (features.customer_date_parts, features.CUSTOMER_DATE_PARTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_more_match_reference_sql(spark, request, which, query, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(query(spark, folder), folder, sql)
