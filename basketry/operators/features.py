@@ -91,12 +91,19 @@ def drop_constant_columns(df: DataFrame, always_keep: Sequence[str] = ()) -> Dat
     return df.select(*[c for c in df.columns if c in always_keep or c in keep])
 
 
-def one_hot(labels: Sequence[tuple[str, Sequence[str]]]) -> list[Column]:
-    """0/1 int columns, one per (label column, label value), named by the safe label."""
+def one_hot(labels: Sequence[tuple[str, Sequence[str]]], taken: Sequence[str] = ()) -> list[Column]:
+    """0/1 int columns, one per (label column, label value), named by the safe label.
+
+    A safe label equal to an existing column name (``taken``), such as
+    'tele.promo' next to the 'tele_promo' label column, gets the suffix '_ind'.
+    """
     by_name: dict[str, list[Column]] = {}
     for column, values in labels:
         for v in values:
-            by_name.setdefault(python_safe_name(v), []).append(F.col(column) == F.lit(v))
+            name = python_safe_name(v)
+            if name in taken:
+                name = f"{name}_ind"
+            by_name.setdefault(name, []).append(F.col(column) == F.lit(v))
     cols = []
     for name, tests in by_name.items():
         hit = tests[0]
@@ -118,7 +125,10 @@ def customer_features(clean_customers: DataFrame) -> DataFrame:
     )
     wide = labelled.select(
         "*",
-        *one_hot([("gender", GENDER_LABELS), ("opt_out", OPT_OUT_LABELS), ("days_worn", DAYS_WORN_LABELS)]),
+        *one_hot(
+            [("gender", GENDER_LABELS), ("opt_out", OPT_OUT_LABELS), ("days_worn", DAYS_WORN_LABELS)],
+            taken=labelled.columns,
+        ),
     )
     return drop_constant_columns(wide, always_keep=("customer_id", "gender", "opt_out", "days_worn", "tenure"))
 
@@ -145,7 +155,7 @@ def item_features(clean_products: DataFrame) -> DataFrame:
     for row in distinct:
         values[row["k"]].append(row["v"])
     spec = [(c, sorted(values[c])) for c in ITEM_LABEL_COLUMNS]
-    wide = base.select("*", *one_hot(spec))
+    wide = base.select("*", *one_hot(spec, taken=base.columns))
     return drop_constant_columns(
         wide, always_keep=("product_id", "manufacturer", "category", "subcategory", "lens", "brand", "pack_qty")
     )

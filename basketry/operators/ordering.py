@@ -5,6 +5,10 @@ the group into a single task. The helpers here range-partition the rows on the
 ordering keys instead, number or sum them inside each range partition, and add
 the totals of all earlier partitions, taken from a small per-partition summary
 (at most partitions x groups rows) that is broadcast back.
+
+The range bounds come from sampling, which may pick other bounds when the
+input is evaluated again; the locally numbered rows are therefore
+checkpointed once, and the summary is computed from that same data.
 """
 
 from __future__ import annotations
@@ -43,8 +47,8 @@ def global_row_number(
     """
     ranged = _ranged(df, group_cols, order_cols, partitions)
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
-    counts = ranged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint(eager=True)
+    counts = local.groupBy("_part", *group_cols).agg(F.max("_local").alias("_n"))
     prev_w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -74,7 +78,8 @@ def global_running_sums(
     local = ranged
     for v in value_cols:
         local = local.withColumn(f"_l_{v}", F.sum(v).over(local_w))
-    totals = ranged.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    local = local.checkpoint(eager=True)
+    totals = local.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     prev_w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )

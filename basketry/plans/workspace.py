@@ -17,12 +17,21 @@ from basketry.operators import attributes as attr
 from basketry.operators import cf
 from basketry.operators import cleaning as cl
 from basketry.operators import features as feat
+from basketry.operators import ml
+from basketry.operators import modelling as mdl
+from basketry.operators import sampling as smp
 from basketry.session import checkpoint_root
 from basketry.sources.raw import RawTables
 
 DEFAULT_CUTOFF = "2015-01-01"
 DEFAULT_SEED = 568
 DEFAULT_NEIGHBOURS = 11
+# Modelling-data sizes: customers drawn from each pool, popular and new candidates, negatives per order.
+SAMPLE_EARLIER = 1000
+SAMPLE_NEW_BUYERS = 500
+TOP_PRODUCTS = 25
+NEW_CANDIDATES = 10
+NEGATIVES_PER_KEY = 5
 
 _LOCK = threading.RLock()
 _WORKSPACES: dict[tuple, "Workspace"] = {}
@@ -50,10 +59,11 @@ def stage(checkpoint: bool = True):
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF):
+    def __init__(self, spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED):
         self.spark = spark
         self.folder = folder
         self.cutoff = cutoff
+        self.seed = seed
         self.raw = RawTables(spark, folder)
         self._memo: dict = {}
         self._lock = threading.RLock()
@@ -122,13 +132,114 @@ class Workspace:
     def scores(self, n: int = DEFAULT_NEIGHBOURS) -> DataFrame:
         return cf.cf_scores(self.pairs(), self.neighbours(n))
 
+    # ---- modelling data -------------------------------------------------------
+    @stage()
+    def new_product_buyers(self) -> DataFrame:
+        return smp.new_product_buyers(self.kept_lines(), self.raw.new_products, self.cutoff)
+
+    @stage()
+    def sample(self) -> DataFrame:
+        return smp.sample_customers(
+            self.kept_lines(), self.new_product_buyers(), self.cutoff, SAMPLE_EARLIER, SAMPLE_NEW_BUYERS, self.seed
+        )
+
+    @stage()
+    def positives(self) -> DataFrame:
+        return smp.positive_rows(self.kept_lines(), self.sample(), self.cutoff)
+
+    @stage()
+    def top_products(self) -> DataFrame:
+        return smp.top_products(self.positives(), TOP_PRODUCTS)
+
+    @stage(checkpoint=False)
+    def candidates(self) -> list:
+        new_bought = smp.new_products_bought(self.kept_lines(), self.raw.new_products, self.cutoff)
+        return smp.candidate_products(self.top_products(), new_bought, NEW_CANDIDATES, self.seed)
+
+    @stage()
+    def negatives(self) -> DataFrame:
+        return smp.negative_samples(self.positives(), self.candidates(), NEGATIVES_PER_KEY, self.seed)
+
+    @stage()
+    def target(self) -> DataFrame:
+        return smp.target_data(self.positives(), self.negatives())
+
+    @stage()
+    def cf_table(self) -> DataFrame:
+        return mdl.cf_features(self.target(), self.scores(DEFAULT_NEIGHBOURS), self.item_long())
 
-def workspace(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> Workspace:
+    @stage()
+    def roles(self) -> DataFrame:
+        return smp.stratified_split(self.target(), self.seed)
+
+    @stage()
+    def model_table(self) -> DataFrame:
+        return mdl.model_table(self.cf_table(), self.roles(), self.item_features(), self.customer_features())
+
+    @stage(checkpoint=False)
+    def aligned(self) -> tuple:
+        train, test, features = mdl.align_columns(self.model_table())
+        return train.checkpoint(eager=True), test.checkpoint(eager=True), features
+
+    @stage(checkpoint=False)
+    def scaled(self) -> tuple:
+        train, test, features = self.aligned()
+        numeric = mdl.numeric_columns(train, features)
+        stats = mdl.scaling_stats(train, numeric)
+        return (
+            mdl.scale(train, stats).checkpoint(eager=True),
+            mdl.scale(test, stats).checkpoint(eager=True),
+            numeric,
+        )
+
+
+    @stage(checkpoint=False)
+    def spatial(self) -> tuple:
+        train, test, numeric = self.scaled()
+        return (
+            mdl.spatial_sign(train, numeric).checkpoint(eager=True),
+            mdl.spatial_sign(test, numeric).checkpoint(eager=True),
+            numeric,
+        )
+
+    @stage()
+    def kernel_width(self) -> DataFrame:
+        train, _, numeric = self.scaled()
+        return mdl.kernel_width(train, numeric, seed=self.seed)
+
+    # ---- models ---------------------------------------------------------------
+    @stage(checkpoint=False)
+    def tuned(self, name: str) -> ml.TunedModel:
+        """Tune, refit and score one model; its test predictions are checkpointed."""
+        train, test, numeric = self.scaled()
+        s_train, s_test, _ = self.spatial() if name.endswith("_spatial") else (train, test, numeric)
+        if name == "gbt":
+            t = ml.tune_gbt(train, test, numeric, seed=self.seed)
+        elif name == "gbt_weighted":
+            t = ml.tune_gbt(train, test, numeric, weighted=True, seed=self.seed)
+        elif name in ("mlp_scaled", "mlp_spatial"):
+            t = ml.tune_mlp(s_train, s_test, numeric, seed=self.seed, variant=name.split("_")[1])
+        elif name in ("mlp_avg_scaled", "mlp_avg_spatial"):
+            t = ml.tune_mlp_avg(s_train, s_test, numeric, seed=self.seed, variant=name.split("_")[2])
+        elif name == "elasticnet":
+            t = ml.tune_elasticnet(train, test, numeric)
+        elif name == "svm_poly":
+            t = ml.tune_svm_poly(train, test, numeric)
+        elif name == "svm_rbf":
+            sigma = self.kernel_width().first()["sigma_low"]
+            t = ml.tune_svm_rbf(train, test, numeric, sigma)
+        else:
+            raise ValueError(f"unknown model {name}")
+        t.predictions = t.predictions.checkpoint(eager=True)
+        return t
+
+
+def workspace(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED) -> Workspace:
     """The session's Workspace for ``folder`` (created on first use)."""
-    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), cutoff)
+    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), cutoff, seed)
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None:
-            ws = Workspace(spark, folder, cutoff)
+            ws = Workspace(spark, folder, cutoff, seed)
             _WORKSPACES[key] = ws
         return ws
