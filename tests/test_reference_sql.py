@@ -6,7 +6,8 @@ import pytest
 
 from oracle import assert_same
 
-from basketry.plans import activity, clean, features, orders, products, similarity
+from basketry.plans import activity, clean, features, orders, products, similarity, streams
+from basketry.plans import modelling as modelling_plans
 
 CASES = [
     (clean.clean_transactions, clean.CLEAN_TRANSACTIONS_SQL),
@@ -71,3 +72,19 @@ MORE = [
 def test_more_match_reference_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_same(query(spark, folder), folder, sql)
+
+
+
+
+STREAMS = [
+    (streams.web_activity_stream, streams.WEB_ACTIVITY_STREAM_SQL),
+    (streams.incremental_transactions, streams.INCREMENTAL_TRANSACTIONS_SQL),
+    (modelling_plans.new_product_buyers, modelling_plans.NEW_PRODUCT_BUYERS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", STREAMS, ids=[q.__name__ for q, _ in STREAMS])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_streams_match_reference_sql(spark, request, which, query, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(query(spark, folder), folder, sql)
