@@ -24,16 +24,13 @@ def test_web_stream_restarts_and_batches(spark, small):
     days = hits.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()
     cut = len(days) // 2
     first = [r.d for r in days[:cut]]
-    for name, part in (("web_hits_a.parquet", hits.where(F.to_date("received_at").isin(first))),
-                       ("web_hits_b.parquet", hits.where(~F.to_date("received_at").isin(first)))):
-        part.coalesce(1).write.parquet(os.path.join(src, "staging", name))
-    staged = os.path.join(src, "staging")
     landing = os.path.join(src, "landing")
-    os.makedirs(landing)
-    os.rename(os.path.join(staged, "web_hits_a.parquet"), os.path.join(landing, "web_hits_a.parquet"))
+    part_a = hits.where(F.to_date("received_at").isin(first))
+    part_b = hits.where(~F.to_date("received_at").isin(first))
+    part_a.coalesce(1).write.parquet(os.path.join(landing, "web_hits_a.parquet"))
     out, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
     web_activity.stream_web_hits(spark, landing + "/*", out, ckpt, file_glob="*.parquet", files_per_batch=1)
-    os.rename(os.path.join(staged, "web_hits_b.parquet"), os.path.join(landing, "web_hits_b.parquet"))
+    part_b.coalesce(1).write.parquet(os.path.join(landing, "web_hits_b.parquet"))
     web_activity.stream_web_hits(spark, landing + "/*", out, ckpt, file_glob="*.parquet", files_per_batch=1)
     web_activity.stream_web_hits(spark, landing + "/*", out, ckpt, file_glob="*.parquet", files_per_batch=1)
     got = web_activity.web_activity_result(spark, out)
