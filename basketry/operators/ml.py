@@ -28,7 +28,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -352,23 +352,47 @@ def _svm_fit(mapper_for: Callable[[dict], Callable[[DataFrame], DataFrame]], n_r
     return fit
 
 
-def polynomial_mapper(params: dict) -> Callable[[DataFrame], DataFrame]:
-    """Polynomial feature map of the scaled inputs (kernel scale applied to the inputs)."""
-    scale = math.sqrt(float(params["scale"]))
-    degree = int(params["degree"])
+def maclaurin_mapper(n_features: int, dims: int = 300, seed: int = 568):
+    """Random Maclaurin features for the polynomial kernel (scale x.y + 1)^degree.
 
-    def mapper(df: DataFrame) -> DataFrame:
-        scaled = df.withColumn("_x", array_to_vector(F.transform(vector_to_array("features"), lambda v: v * F.lit(scale))))
-        expanded = PolynomialExpansion(degree=degree, inputCol="_x", outputCol="_poly").transform(scaled)
-        return expanded.drop("features", "_x").withColumnRenamed("_poly", "features")
+    Each of the D features is the product of ``degree`` Rademacher projections
+    of [sqrt(scale) x, 1], divided by sqrt(D), so the inner product of two
+    mapped rows is an unbiased estimate of the kernel (Kar and Karnick, 2012).
+    The map has a fixed width whatever the input width, unlike the explicit
+    polynomial expansion whose width grows with the square of the feature count.
+    """
+
+    def mapper_for(params: dict) -> Callable[[DataFrame], DataFrame]:
+        degree = int(params["degree"])
+        root = math.sqrt(float(params["scale"]))
+        rng = np.random.default_rng(seed + degree)
+        signs = rng.choice([-1.0, 1.0], size=(degree, n_features + 1, dims))
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def project(x: pd.Series) -> pd.Series:
+            if len(x) == 0:
+                return pd.Series([], dtype=object)
+            m = np.vstack(x.to_numpy()) * root
+            m = np.hstack([m, np.ones((m.shape[0], 1))])
+            z = np.ones((m.shape[0], dims))
+            for j in range(degree):
+                z *= m @ signs[j]
+            return pd.Series(list(z / math.sqrt(dims)))
+
+        def mapper(df: DataFrame) -> DataFrame:
+            arr = df.withColumn("_z", project(vector_to_array("features")))
+            return arr.drop("features").withColumn("features", array_to_vector("_z")).drop("_z")
 
-    return mapper
+        return mapper
+
+    return mapper_for
 
 
-def tune_svm_poly(train, test, features, grid=SVM_POLY_QUICK_GRID) -> TunedModel:
+def tune_svm_poly(train, test, features, grid=SVM_POLY_QUICK_GRID, seed: int = 568) -> TunedModel:
     n = train.where(F.col("is_fit")).count()
-    return tune("svm_poly", train, test, features, grid_points(grid), _svm_fit(polynomial_mapper, n),
-                lambda m, df: m.probability(df))
+    mapper_for = maclaurin_mapper(len(features), seed=seed)
+    return tune("svm_poly", train, test, features, grid_points(grid), _svm_fit(mapper_for, n),
+                lambda m, df: m.probability(df), parallelism=2)
 
 
 def fourier_mapper(n_features: int, sigma: float, dims: int = 200, seed: int = 568):
@@ -402,7 +426,8 @@ def tune_svm_rbf(train, test, features, sigma: float, costs=SVM_RBF_QUICK_COSTS)
     n = train.where(F.col("is_fit")).count()
     mapper_for = fourier_mapper(len(features), sigma)
     points = [{"sigma": float(sigma), "cost": c} for c in costs]
-    return tune("svm_rbf", train, test, features, points, _svm_fit(mapper_for, n), lambda m, df: m.probability(df))
+    return tune("svm_rbf", train, test, features, points, _svm_fit(mapper_for, n), lambda m, df: m.probability(df),
+                parallelism=2)
 
 
 def feature_importance(tuned: TunedModel) -> list[tuple[str, float, int]]:
