@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import evaluation as ev
+from basketry.session import checkpoint_root
 
 ROW_ID = ("key", "product_id")
 
@@ -182,20 +183,38 @@ def _gbt_prob(model, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("prob", positive_probability())
 
 
-def truncated_margins(model, df: DataFrame, rounds: Sequence[int]) -> DataFrame:
-    """Boosting margin of the first k trees for each k in ``rounds``, as columns m_<k>."""
-    scored = df
-    names = []
-    for t, tree in enumerate(model.trees):
-        name = f"_t{t}"
-        scored = tree.copy().setFeaturesCol("features").setPredictionCol(name).transform(scored)
-        names.append(name)
-    weights = model.treeWeights
-    contrib = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
-    out = scored.withColumn("_c", contrib)
-    for k in rounds:
-        out = out.withColumn(f"m_{k}", F.aggregate(F.slice("_c", 1, int(k)), F.lit(0.0), lambda a, b: a + b))
-    return out.select(*ROW_ID, "label", *[f"m_{k}" for k in rounds])
+TREES_PER_PASS = 25
+
+
+def truncated_margins(model, df: DataFrame, rounds: Sequence[int], trees_per_pass: int = TREES_PER_PASS) -> DataFrame:
+    """Boosting margin of the first k trees for each k in ``rounds``, as columns m_<k>.
+
+    Trees are applied ``trees_per_pass`` at a time onto a running margin; after
+    each pass the rows are checkpointed, so the plan never holds hundreds of
+    chained tree projections (whose analysis time grows with the square of
+    their number).
+    """
+    checkpoint_root(df.sparkSession)
+    wanted = sorted({int(k) for k in rounds})
+    trees, weights = model.trees, model.treeWeights
+    scored = df.select(*ROW_ID, "label", "features", F.lit(0.0).alias("_m"))
+    kept: list[int] = []
+    for start in range(0, len(trees), trees_per_pass):
+        names = []
+        for t in range(start, min(start + trees_per_pass, len(trees))):
+            name = f"_t{t}"
+            scored = trees[t].copy().setFeaturesCol("features").setPredictionCol(name).transform(scored)
+            names.append(name)
+        running = F.col("_m")
+        marks = []
+        for t, name in enumerate(names, start=start + 1):
+            running = running + F.col(name) * F.lit(float(weights[t - 1]))
+            if t in wanted:
+                marks.append(running.alias(f"m_{t}"))
+        scored = scored.select(*ROW_ID, "label", "features", *[f"m_{k}" for k in kept], *marks, running.alias("_m"))
+        kept += [t for t in range(start + 1, start + len(names) + 1) if t in wanted]
+        scored = scored.checkpoint(eager=True)
+    return scored.select(*ROW_ID, "label", *[F.col(f"m_{k}") if k in kept else F.col("_m").alias(f"m_{k}") for k in wanted])
 
 
 def tune_gbt(
