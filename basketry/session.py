@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex[:12]
 
@@ -72,3 +72,14 @@ def stage_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for this process's intermediate tables below the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/basketry-{_RUN_ID}/{name}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new stage folder and read it back.
+
+    Cuts the lineage with files that every executor can read, and keeps column
+    pruning and filter pushdown for the readers.
+    """
+    path = f"{stage_folder(df.sparkSession, name)}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
