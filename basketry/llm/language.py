@@ -104,7 +104,7 @@ def fit(
             return -np.log(model.scores(shares[held])[right] + 1e-12).mean()
 
         model.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
-        model.least = float(np.quantile(model.scores(shares[held]).max(axis=1), rejected, method="lower")) / 2
+        model.least = float(np.quantile(model.scores(shares[held]).max(axis=1), rejected, method="lower"))
     return model
 
 
