@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex[:12]
+#: Removes the shuffle files of a query as soon as it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(
@@ -78,8 +80,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new stage folder and read it back.
 
     Cuts the lineage with files that every executor can read, and keeps column
-    pruning and filter pushdown for the readers.
+    pruning and filter pushdown for the readers. The shuffle files behind ``df`` are
+    given up as soon as the table is written.
     """
-    path = f"{stage_folder(df.sparkSession, name)}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{stage_folder(spark, name)}-{uuid.uuid4().hex[:12]}"
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
