@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import written
+from basketry.session import discard, written
 
 #: Bytes from which on a repeated string is removed, and how many times fewer starts a string has from round to round.
 LENGTH, DIVIDE = 200, 6
@@ -127,17 +127,20 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         )
         more = F.col("count") > 1
         shared = written(ranked.join(ranked.groupBy("part", "first").count().where(more), ["part", "first"], "left_semi"), "shared")
+        discard(ranked)
         pair = ["part", "first", "whole"]
         classes = written(shared.groupBy(*pair).agg(F.count("*").alias("count"), F.min(F.struct("doc", "mark", "at")).alias("one")), "classes")
-        spans.append(
-            shared.join(classes.where(more), pair, "left_semi").select(
-                "doc", "mark", F.greatest(F.lit(0), F.expr(f"at - least(first + {size}, {starts}) + 1")).alias("start"), F.expr(f"at - first + {length}").alias("end")
-            )
+        copies = shared.join(classes.where(more), pair, "left_semi").select(
+            "doc", "mark", F.greatest(F.lit(0), F.expr(f"at - least(first + {size}, {starts}) + 1")).alias("start"), F.expr(f"at - first + {length}").alias("end")
         )
+        spans.append(written(copies, "spans"))
+        discard(shared)
         if size == 1:
+            discard(classes)
             break
         unlike = classes.groupBy("part", "first").count().where(more)
-        open_ = classes.join(unlike, ["part", "first"], "left_semi").select("one.*", "first")
+        open_ = written(classes.join(unlike, ["part", "first"], "left_semi").select("one.*", "first"), "open")
+        discard(classes)
         parent, size = size, -(-size // DIVIDE)
     found = spans[0]
     for s in spans[1:]:
