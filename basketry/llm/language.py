@@ -45,6 +45,11 @@ def subwords(text: str, buckets: int = BUCKETS) -> np.ndarray:
     return counts / max(1.0, counts.sum())
 
 
+def softmax(z: np.ndarray) -> np.ndarray:
+    e = np.exp(z - z.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)
+
+
 @dataclass
 class LanguageModel:
     """Languages, the logits that each bucket adds, their offset, the temperature and the score of rejection."""
@@ -56,16 +61,14 @@ class LanguageModel:
     least: float = 0.0
 
     def scores(self, shares: np.ndarray) -> np.ndarray:
-        z = (shares @ self.logits + self.offset) / self.temperature
-        e = np.exp(z - z.max(axis=-1, keepdims=True))
-        return e / e.sum(axis=-1, keepdims=True)
+        return softmax((shares @ self.logits + self.offset) / self.temperature)
 
 
 def fit(
     shares: np.ndarray, languages: list[str], width: int = WIDTH, epochs: int = 40, rate: float = 0.5,
     rejected: float = 0.001, seed: int = 7,
 ) -> LanguageModel:
-    """Fit embeddings and softmax on subword shares; every fifth row is held back for the calibration.
+    """Fit embeddings and softmax on subword shares (float32, changed in place); every fifth row is held back for the calibration.
 
     ``rejected`` is the share of held-back rows of known languages that the
     threshold may turn away.
@@ -78,18 +81,18 @@ def fit(
     if not len(train):
         train = order
     # Rare subwords count as much as common ones: columns are scaled by their spread, and the scale goes into the logits.
-    scale = 1 / (np.sqrt((shares[train] ** 2).mean(axis=0)) + 1e-4) / np.sqrt(shares.shape[1])
-    x = (shares[train] * scale).astype(np.float32)
+    spread = np.sqrt(np.einsum("ij,ij->j", shares, shares) / len(shares))
+    scale = 1 / (spread + 1e-4) / np.sqrt(shares.shape[1])
+    x = shares
+    x *= scale.astype(np.float32)
     embed = rng.normal(0, 0.1, (x.shape[1], width)).astype(np.float32)
     out, bias = rng.normal(0, 0.1, (width, len(names))).astype(np.float32), np.zeros(len(names), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for rows in np.array_split(rng.permutation(len(train)), max(1, len(train) // 32)):
+        for rows in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
             hidden = x[rows] @ embed
-            z = hidden @ out + bias
-            p = np.exp(z - z.max(axis=1, keepdims=True))
-            p /= p.sum(axis=1, keepdims=True)
-            p[np.arange(len(rows)), y[train[rows]]] -= 1
+            p = softmax(hidden @ out + bias)
+            p[np.arange(len(rows)), y[rows]] -= 1
             p /= len(rows)
             back = p @ out.T
             out -= step * (hidden.T @ p)
@@ -97,14 +100,9 @@ def fit(
             embed -= step * (x[rows].T @ back)
     model = LanguageModel(names, scale[:, None] * (embed @ out).astype(float), bias.astype(float))
     if len(held):
-        right = (np.arange(len(held)), y[held])
-
-        def loss(t: float) -> float:
-            model.temperature = t
-            return -np.log(model.scores(shares[held])[right] + 1e-12).mean()
-
-        model.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
-        model.least = float(np.quantile(model.scores(shares[held]).max(axis=1), rejected, method="lower"))
+        z, right = x[held] @ (embed @ out) + bias, (np.arange(len(held)), y[held])
+        model.temperature = float(min(np.geomspace(0.25, 8, 41), key=lambda t: -np.log(softmax(z / t)[right] + 1e-12).mean()))
+        model.least = float(np.quantile(softmax(z / model.temperature).max(axis=1), rejected, method="lower"))
     return model
 
 
@@ -130,7 +128,10 @@ def train(labelled: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) ->
     rows.sort(key=lambda r: (r["lang"], r["key"] or "", bytes(r["shares"])))
     if not rows:
         return None
-    matrix = np.stack([np.frombuffer(r["shares"], np.float16) for r in rows]).astype(np.float64) / 1000
+    matrix = np.empty((len(rows), buckets), np.float32)
+    for i, r in enumerate(rows):
+        matrix[i] = np.frombuffer(r["shares"], np.float16)
+    matrix /= 1000
     return fit(matrix, [r["lang"] for r in rows])
 
 
