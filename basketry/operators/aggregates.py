@@ -9,7 +9,7 @@ cannot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators import attributes as attr
@@ -121,3 +121,37 @@ def approx_value_quantiles(lines: DataFrame, products: DataFrame, accuracy: int
         "category", "orders",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), F.col("q")[3].alias("q95"),
     )
+
+
+def repeat_purchases(lines: DataFrame) -> DataFrame:
+    """Each purchase of a lens product by a customer who bought it before, with the days since then.
+
+    A purchase is one order, dated by the earliest of its lines; ``reminder_date`` is
+    the latest reminder on the lines of the purchase before.
+    """
+    key = ["customer_id", "product_id"]
+    purchases = lines.where("is_lens").groupBy(*key, "order_no").agg(
+        F.min("order_date").alias("order_date"), F.max("reminder_date").alias("reminder")
+    )
+    order = Window.partitionBy(*key).orderBy("order_date", "order_no")
+    before = F.lag(F.struct("order_date", "reminder")).over(order)
+    return purchases.withColumn("before", before).where("before is not null").select(
+        *key, "order_no", "order_date",
+        F.col("before.order_date").alias("previous_date"),
+        F.datediff("order_date", "before.order_date").alias("days"),
+        F.col("before.reminder").alias("reminder_date"),
+    )
+
+
+def category_revenue_by_month(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and distinct customers of each category group and calendar month."""
+    groups = broadcast_if_small(products.select("product_id", attr.category_group().alias("category")))
+    labelled = lines.join(groups, "product_id", "left").select(
+        F.trunc("order_date", "month").alias("month"), F.coalesce("category", F.lit("cat.other")).alias("category"),
+        "line_total", "order_no", "customer_id",
+    )
+    return labelled.groupBy("month", "category").agg(
+        F.sum("line_total").alias("revenue"),
+        F.countDistinct("order_no").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+    )

@@ -58,16 +58,26 @@ def _ratio(a, b: float):
     return a / F.lit(b) if b else F.lit(None).cast("double")
 
 
-def roc_curve(df: DataFrame, obs: str = "obs", score: str = "score") -> DataFrame:
-    """Sensitivity, specificity and error when predicting 1 for score >= cut-off, per cut-off."""
+#: Exact numbers that products of two row counts fit in.
+_WHOLE = "decimal(19, 0)"
+
+
+def roc_curve(df: DataFrame, obs: str = "obs", score: str = "score", whole: bool = False) -> DataFrame:
+    """Sensitivity, specificity and error when predicting 1 for score >= cut-off, per cut-off.
+
+    ``whole`` adds sum and gap of sensitivity and specificity as whole numbers, times
+    the rows of both classes, so that equal ones compare as equal.
+    """
     counts = score_counts(df, obs, score)
     P, N = _totals(counts)
     desc = global_running_sums(counts, [F.col("score").desc()], ["pos", "neg"])
     spark = df.sparkSession
     inf = spark.createDataFrame([(math.inf, 0.0, 0.0)], "score double, cum_pos double, cum_neg double")
     points = desc.select("score", "cum_pos", "cum_neg").unionByName(inf)
+    hits, passed = F.col("cum_pos").cast(_WHOLE) * int(N), (F.lit(N) - F.col("cum_neg")).cast(_WHOLE) * int(P)
     return points.select(
         F.col("score").alias("cutoff"),
+        *([(hits + passed).alias("whole_sum"), F.abs(hits - passed).alias("whole_gap")] if whole else []),
         _ratio(F.col("cum_pos"), P).alias("sens"),
         _ratio(F.lit(N) - F.col("cum_neg"), N).alias("spec"),
         _ratio((F.lit(P) - F.col("cum_pos")) + F.col("cum_neg"), P + N).alias("error"),
@@ -80,14 +90,13 @@ def _round3(c):
 
 def auc_report(df: DataFrame, obs: str = "obs", score: str = "score") -> DataFrame:
     """AUC, mean sensitivity and specificity, best cut-offs and minimum error, to 3 places."""
-    roc = roc_curve(df, obs, score)
+    roc = roc_curve(df, obs, score, whole=True)
     area = auc(df, obs, score).first()["auc"]
-    gap = F.abs(F.col("sens") - F.col("spec"))
     s = roc.agg(
         F.avg("sens").alias("mean_sens"),
         F.avg("spec").alias("mean_spec"),
-        F.min(F.struct(gap.alias("g"), (-F.col("cutoff")).alias("nc"))).alias("min_gap"),
-        F.max(F.struct((F.col("sens") + F.col("spec")).alias("s"), F.col("cutoff").alias("c"))).alias("max_sum"),
+        F.min(F.struct(F.col("whole_gap").alias("g"), (-F.col("cutoff")).alias("nc"))).alias("min_gap"),
+        F.max(F.struct(F.col("whole_sum").alias("s"), F.col("cutoff").alias("c"))).alias("max_sum"),
         F.min(F.struct(F.col("error").alias("e"), (-F.col("cutoff")).alias("nc"))).alias("min_err"),
     )
     return s.select(

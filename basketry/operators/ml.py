@@ -109,8 +109,8 @@ def holdout_metrics(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
     obs = scored.select(*group_cols, F.col("label").cast("int").alias("obs"), F.col("prob").alias("score"))
     area = ev.auc(obs, "obs", "score", group_cols)
     rates = obs.groupBy(*group_cols).agg(
-        (F.count_if((F.col("obs") == 1) & (F.col("score") >= 0.5)) / F.count_if(F.col("obs") == 1)).alias("sens"),
-        (F.count_if((F.col("obs") == 0) & (F.col("score") < 0.5)) / F.count_if(F.col("obs") == 0)).alias("spec"),
+        F.try_divide(F.count_if((F.col("obs") == 1) & (F.col("score") >= 0.5)), F.count_if(F.col("obs") == 1)).alias("sens"),
+        F.try_divide(F.count_if((F.col("obs") == 0) & (F.col("score") < 0.5)), F.count_if(F.col("obs") == 0)).alias("spec"),
     )
     if group_cols:
         return area.join(rates, list(group_cols))

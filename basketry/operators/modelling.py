@@ -30,12 +30,11 @@ def score_column(grouping: str) -> str:
 def cf_features(target: DataFrame, scores: DataFrame, item_long: DataFrame) -> DataFrame:
     """The 18 affinity scores of each target row's customer for the row's product's item values.
 
-    Only the target customers' scores are needed; they are the sampled
-    customers (a parameter-bounded set), so the score table is semi-joined to
-    them by broadcast before the larger join.
+    Only the target customers' scores are needed, so the score table is
+    semi-joined to them before the larger join.
     """
     rows = target.select("key", "product_id", "customer_id", "target", "is_later")
-    customers = F.broadcast(rows.select("customer_id").distinct())
+    customers = rows.select("customer_id").distinct()
     relevant = scores.join(customers, "customer_id", "left_semi")
     expanded = rows.select("key", "product_id", "customer_id").join(broadcast_if_small(item_long), "product_id")
     scored = expanded.join(relevant, ["grouping", "customer_id", "item"], "left")
@@ -52,7 +51,7 @@ def cf_features(target: DataFrame, scores: DataFrame, item_long: DataFrame) -> D
 def model_table(cf: DataFrame, roles: DataFrame, item_features: DataFrame, customer_features: DataFrame) -> DataFrame:
     """cf features with the row's role and the product's and customer's feature columns."""
     with_role = cf.join(roles.select("key", "product_id", "role"), ["key", "product_id"])
-    customers = customer_features.join(F.broadcast(cf.select("customer_id").distinct()), "customer_id", "left_semi")
+    customers = customer_features.join(cf.select("customer_id").distinct(), "customer_id", "left_semi")
     return with_role.join(broadcast_if_small(item_features), "product_id", "left").join(customers, "customer_id", "left")
 
 

@@ -112,3 +112,29 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate order-value quartiles and 95th percentile per category group."""
     ws = workspace(spark, folder)
     return agg.approx_value_quantiles(ws.lines(), ws.raw.products)
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between consecutive orders of a lens product by the same customer, to time reminder e-mails."""
+    return agg.repeat_purchases(workspace(spark, folder).lines())
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""WITH {CLEAN_LINES_CTE},
+p AS (SELECT customer_id, product_id, order_no, min(order_date) AS order_date, max(reminder_date) AS reminder
+      FROM clean_lines WHERE is_lens GROUP BY ALL),
+w AS (SELECT *, row_number() OVER (PARTITION BY customer_id, product_id ORDER BY order_date, order_no) AS n FROM p)
+SELECT a.customer_id, a.product_id, a.order_no, a.order_date, b.order_date AS previous_date,
+  CAST(a.order_date - b.order_date AS INTEGER) AS days, b.reminder AS reminder_date
+FROM w a JOIN w b ON a.customer_id = b.customer_id AND a.product_id = b.product_id AND a.n = b.n + 1"""
+
+
+def category_revenue_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, orders and customers per category group, for trading reports."""
+    ws = workspace(spark, folder)
+    return agg.category_revenue_by_month(ws.lines(), ws.raw.products)
+
+
+CATEGORY_REVENUE_MONTH_SQL = f"""WITH {CLEAN_LINES_CTE}, {LABELS_CTE}
+SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, coalesce(lb.category, 'cat.other') AS category,
+  sum(l.line_total) AS revenue, count(DISTINCT l.order_no) AS orders, count(DISTINCT l.customer_id) AS customers
+FROM clean_lines l LEFT JOIN labels lb ON lb.product_id = l.product_id GROUP BY ALL"""

@@ -42,13 +42,15 @@ def stream_web_hits(
 ) -> None:
     """Process every web-hit file available in ``source_folder`` and stop.
 
+    ``file_glob`` names files, or folders of part files as Spark writes them.
+
     ``checkpoint`` holds the stream's offsets and de-duplication state; running
     again with the same checkpoint continues where the last run stopped.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS["web_hits"]).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(RAW_SCHEMAS["web_hits"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    hits = reader.parquet(source_folder)
+    hits = reader.parquet(f"{source_folder.rstrip('/')}/{file_glob}")
     arrived = hits.withColumn("_arrival", F.col("received_at").cast("timestamp"))
     distinct = arrived.withWatermark("_arrival", dedupe_horizon).dropDuplicates([*HIT_COLUMNS, "_arrival"])
     late = F.col("received_at") > F.col("hit_time") + F.expr(f"INTERVAL {int(allowed_delay_hours)} HOURS")

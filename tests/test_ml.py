@@ -41,3 +41,26 @@ def test_truncated_margins_match_tree_sums(spark):
             want = sum(r[f"t{t}"] * weights[t] for t in range(min(k, len(weights))))
             assert math.isclose(got[r["key"]][f"m_{k}"], want, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(got[r["key"]]["m_7"], raw[r["key"]], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_equal_cut_offs_are_told_apart_by_whole_numbers(spark):
+    from fractions import Fraction
+    import random
+
+    rng = random.Random(5)
+    for _ in range(3):
+        rows = [(rng.randrange(2), k / 20) for k in range(20)] + [(0, 0.5), (1, 0.5)]
+        P, N = sum(o for o, _ in rows), sum(1 - o for o, _ in rows)
+        points = [
+            (Fraction(sum(o for o, s in rows if s >= c), P), Fraction(sum(1 - o for o, s in rows if s < c), N), c)
+            for c in {s for _, s in rows} | {float("inf")}
+        ]
+        got = ev.auc_report(spark.createDataFrame(rows, "obs int, score double")).first()
+        assert got.cut_max_sum == max((a + b, c) for a, b, c in points)[1]
+        assert got.cut_min_gap == min((abs(a - b), -c) for a, b, c in points)[1] * -1
+
+
+def test_hold_out_of_one_class_has_no_sensitivity(spark):
+    scored = spark.createDataFrame([(0.0, 0.2), (0.0, 0.7)], "label double, prob double")
+    rates = ml.holdout_metrics(scored.withColumn("point", F.lit(1)), ["point"]).first()
+    assert (rates.sens, rates.spec) == (None, 0.5)

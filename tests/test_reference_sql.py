@@ -57,6 +57,8 @@ MORE = [
     (orders.row_frequency, orders.ROW_FREQUENCY_SQL),
     (orders.attribute_counts, orders.ATTRIBUTE_COUNTS_SQL),
     (orders.order_summary, orders.ORDER_SUMMARY_SQL),
+    (orders.repeat_purchase_interval, orders.REPEAT_PURCHASE_INTERVAL_SQL),
+    (orders.category_revenue_month, orders.CATEGORY_REVENUE_MONTH_SQL),
     (activity.web_product_interest, activity.WEB_PRODUCT_INTEREST_SQL),
     (activity.conversion_funnel, activity.CONVERSION_FUNNEL_SQL),
     (activity.mail_engagement, activity.MAIL_ENGAGEMENT_SQL),

@@ -65,3 +65,12 @@ def test_incremental_restart_after_stop(spark, small):
     assert incremental.committed(spark, store) == (version, mark)
     incremental.catch_up(spark, raw, store, step_days=45)
     assert _sorted(incremental.read_store(spark, store)) == _sorted(full)
+
+
+def test_folder_of_part_files_is_read_whole(spark, small, tmp_path):
+    hits = spark.read.parquet(f"{small}/web_hits.parquet")
+    hits.repartition(3).write.parquet(str(tmp_path / "in" / "web_hits.parquet"))
+    out = str(tmp_path / "out")
+    web_activity.stream_web_hits(spark, str(tmp_path / "in"), out, str(tmp_path / "checkpoint"))
+    rows = [web_activity.read_output(spark, out, name).count() for name in ("on_time", "late_rows")]
+    assert sum(rows) == hits.distinct().count()
