@@ -1,11 +1,14 @@
-"""Boosted-tree margins of the first k trees, checked against a brute-force sum."""
+"""Boosted-tree margins, cut-offs and hold-out rates against brute force."""
 
 import math
+import random
+from fractions import Fraction
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from basketry.operators import evaluation as ev
 from basketry.operators import ml
 
 
@@ -44,9 +47,6 @@ def test_truncated_margins_match_tree_sums(spark):
 
 
 def test_equal_cut_offs_are_told_apart_by_whole_numbers(spark):
-    from fractions import Fraction
-    import random
-
     rng = random.Random(5)
     for _ in range(3):
         rows = [(rng.randrange(2), k / 20) for k in range(20)] + [(0, 0.5), (1, 0.5)]
