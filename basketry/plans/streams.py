@@ -15,7 +15,7 @@ def web_activity_stream(spark: SparkSession, folder: str, allowed_delay_hours: i
     """Daily de-duplicated web events per category from the web-hit export read as a stream."""
     run = stage_folder(spark, f"web_activity-{new_version()}")
     web_activity.stream_web_hits(
-        spark, folder, f"{run}/out", f"{run}/checkpoint", allowed_delay_hours, file_glob="web_hits.parquet"
+        spark, folder, f"{run}/out", f"{run}/checkpoint", allowed_delay_hours, file_glob="web_hits.parquet*"
     )
     return web_activity.web_activity_result(spark, f"{run}/out")
 
