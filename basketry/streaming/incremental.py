@@ -5,45 +5,54 @@ watermark (up to an optional upper bound), cleans them with the same junk
 rules, and merges them into the stored table on (order_no, line_no): a new key
 is inserted, a stored key is replaced when the incoming ``loaded_at`` is later.
 
-Commit order makes restarts safe: the merged table is written as a new version
-first and the watermark, stamped with that version, after it. A run stopped
-between the two leaves the old watermark in force; the next run re-reads those
-lines, and because the merge keeps the latest load per key, merging them again
-changes nothing.
+The stored table is split into buckets by a hash of the order number. A run
+rewrites only the buckets that its lines fall into, and reads no others. Recent
+order numbers fall into all buckets alike, so ``BUCKETS`` bounds what a small run
+rewrites: with more buckets than orders in a run, most of the table stays untouched.
+
+Each run writes its buckets as a new version and then commits a manifest with a
+higher number, which says for each bucket which version holds it, and the
+watermark. A run stopped before its commit leaves the old manifest in force; the
+next run reads the same lines again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning as cl
-from basketry.sources.sinks import latest_version, new_version, write_version
+from basketry.sources.sinks import new_version, write_version
 
+BUCKETS = 64
 
-def _watermarks(spark: SparkSession, store: str) -> DataFrame | None:
+
+def _bucket():
+    return F.pmod(F.xxhash64("order_no"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def committed(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None, dict[int, str]]:
+    """(number, watermark, version of each bucket) of the last commit; (0, None, {}) before the first."""
     try:
-        return spark.read.parquet(f"{store.rstrip('/')}/_watermarks")
-    except Exception:
-        return None
+        commits = spark.read.parquet(f"{store.rstrip('/')}/_commits")
+    except AnalysisException:
+        return 0, None, {}
+    row = commits.orderBy(F.desc("number")).first()
+    return (row["number"], row["watermark"], row["versions"]) if row else (0, None, {})
 
 
-def committed(spark: SparkSession, store: str) -> tuple[str | None, dt.datetime | None]:
-    """(table version, loaded_at watermark) of the last committed run, or (None, None)."""
-    wm = _watermarks(spark, store)
-    if wm is None:
-        return None, None
-    row = wm.orderBy(F.desc("table_version")).first()
-    return (row["table_version"], row["watermark"]) if row else (None, None)
+def _read_buckets(spark: SparkSession, store: str, versions: dict[int, str]) -> DataFrame | None:
+    root = f"{store.rstrip('/')}/lines"
+    paths = [f"{root}/version={version}/bucket={bucket}" for bucket, version in versions.items()]
+    return spark.read.parquet(*paths).select(*cl.LINE_COLUMNS) if paths else None
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    version, _ = committed(spark, store)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{store.rstrip('/')}/lines/version={version}")
+    """The clean line table as of the last commit, or None before the first line."""
+    return _read_buckets(spark, store, committed(spark, store)[2])
 
 
 def merge_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -52,46 +61,53 @@ def merge_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return cl.latest_per_line(both)
 
 
+def write_increment(
+    spark: SparkSession, raw_lines: DataFrame, store: str, versions: dict[int, str]
+) -> dict[int, str]:
+    """Write the buckets that ``raw_lines`` change as a new version; returns that version for each of them."""
+    incoming = cl.clean_transactions(raw_lines)
+    touched = [row.bucket for row in incoming.select(_bucket()).distinct().collect()]
+    if not touched:
+        return {}
+    stored = _read_buckets(spark, store, {b: v for b, v in versions.items() if b in touched})
+    version = new_version()
+    merged = merge_lines(stored, incoming).select("*", _bucket()).repartition("bucket")
+    write_version(merged, f"{store.rstrip('/')}/lines", version, ["bucket"])
+    return dict.fromkeys(touched, version)
+
+
 def run_increment(spark: SparkSession, raw_lines: DataFrame, store: str, upto: dt.datetime | None = None) -> int:
     """Merge the raw lines loaded after the committed watermark (and at or before ``upto``).
 
     Returns the number of raw lines read by this run.
     """
-    _, mark = committed(spark, store)
+    number, mark, versions = committed(spark, store)
     batch = raw_lines
     if mark is not None:
         batch = batch.where(F.col("loaded_at") > F.lit(mark))
     if upto is not None:
         batch = batch.where(F.col("loaded_at") <= F.lit(upto))
-    batch = batch.checkpoint(eager=True)
-    n = batch.count()
-    if n == 0:
+    read = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("mark")).first()
+    if read["rows"] == 0:
         return 0
-    new_mark = batch.agg(F.max("loaded_at")).first()[0]
-    incoming = cl.clean_transactions(batch)
-    merged = merge_lines(read_store(spark, store), incoming)
-    version = new_version()
-    write_version(merged, f"{store.rstrip('/')}/lines", version)
-    spark.createDataFrame([(version, new_mark)], "table_version string, watermark timestamp_ntz").write.mode(
-        "append"
-    ).parquet(f"{store.rstrip('/')}/_watermarks")
-    return n
+    # Lines that land while this run works belong to the next one.
+    batch = batch.where(F.col("loaded_at") <= F.lit(read["mark"]))
+    versions = versions | write_increment(spark, batch, store, versions)
+    spark.createDataFrame(
+        [(number + 1, read["mark"], versions)], "number long, watermark timestamp_ntz, versions map<int, string>"
+    ).coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
+    return read["rows"]
 
 
 def catch_up(spark: SparkSession, raw_lines: DataFrame, store: str, step_days: int = 90) -> DataFrame:
     """Run increments of ``step_days`` of load time until every raw line is merged."""
     bounds = raw_lines.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return read_store(spark, store)
-    _, mark = committed(spark, store)
-    upto = (mark or bounds["lo"]) + dt.timedelta(days=step_days)
-    while True:
-        run_increment(spark, raw_lines, store, upto)
-        if upto >= bounds["hi"]:
-            break
-        upto = upto + dt.timedelta(days=step_days)
-    return read_store(spark, store)
-
-
-def has_store(spark: SparkSession, store: str) -> bool:
-    return latest_version(spark, f"{store.rstrip('/')}/lines") is not None
+    if bounds["lo"] is not None:
+        upto = (committed(spark, store)[1] or bounds["lo"]) + dt.timedelta(days=step_days)
+        while True:
+            run_increment(spark, raw_lines, store, upto)
+            if upto >= bounds["hi"]:
+                break
+            upto = upto + dt.timedelta(days=step_days)
+    table = read_store(spark, store)
+    return cl.clean_transactions(raw_lines.limit(0)) if table is None else table

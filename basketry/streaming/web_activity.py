@@ -1,33 +1,26 @@
 """Streaming daily web activity with late rows set aside.
 
-The web-hit export is read as a file stream. Rows whose arrival lags their
-event time by more than the allowed delay go to a quarantine table; the other
-rows are de-duplicated (all columns) and appended to an on-time table. The
-streaming de-duplication keeps its keys in the checkpointed state store, with
-a watermark on the arrival time so state older than the watermark is dropped:
-repeated rows share their arrival time, so a repeat is always recognised.
-Appends go to a folder per micro-batch id, written only if absent, so a batch
-replayed after a restart adds nothing twice.
-
-The daily counts are a batch aggregate over the on-time table.
+The web-hit export is read as a file stream, and each micro-batch is appended to
+a landing table: rows whose arrival lags their event time by more than the allowed
+delay to the quarantine side, the others to the on-time side. The stream keeps no
+state, so a file may arrive in any order and at any time without losing a row.
+Repeated rows are removed when the landing table is read.
+
+A micro-batch overwrites its own partition of the landing table. A batch that is
+replayed after a stop, even one stopped half-way through a write, therefore leaves
+the same rows as one that ran once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.sources.raw import RAW_SCHEMAS
 
-HIT_COLUMNS = [f.name for f in RAW_SCHEMAS["web_hits"].fields]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).inputFiles()
-        return True
-    except Exception:
-        return False
+LANDED = T.StructType([*RAW_SCHEMAS["web_hits"].fields, T.StructField("batch", T.LongType()), T.StructField("late", T.BooleanType())])
 
 
 def stream_web_hits(
@@ -38,33 +31,28 @@ def stream_web_hits(
     allowed_delay_hours: int = 48,
     file_glob: str = "web_hits*.parquet",
     files_per_batch: int | None = None,
-    dedupe_horizon: str = "7 days",
 ) -> None:
     """Process every web-hit file available in ``source_folder`` and stop.
 
     ``file_glob`` names files, or folders of part files as Spark writes them.
 
-    ``checkpoint`` holds the stream's offsets and de-duplication state; running
-    again with the same checkpoint continues where the last run stopped.
+    ``checkpoint`` holds the stream's offsets; running again with the same checkpoint
+    continues where the last run stopped.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS["web_hits"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     hits = reader.parquet(f"{source_folder.rstrip('/')}/{file_glob}")
-    arrived = hits.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    distinct = arrived.withWatermark("_arrival", dedupe_horizon).dropDuplicates([*HIT_COLUMNS, "_arrival"])
-    late = F.col("received_at") > F.col("hit_time") + F.expr(f"INTERVAL {int(allowed_delay_hours)} HOURS")
-    out = output_folder.rstrip("/")
+    late = F.col("received_at") > F.col("hit_time") + F.expr(f"INTERVAL '{int(allowed_delay_hours)}' HOUR")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_late", late).drop("_arrival")
-        for name, cond in (("late_rows", F.col("_late")), ("on_time", ~F.col("_late"))):
-            path = f"{out}/{name}/batch={batch_id}"
-            if not _exists(spark, path):
-                tagged.where(cond).drop("_late").write.mode("errorifexists").parquet(path)
+        landed = batch.withColumn("batch", F.lit(batch_id)).withColumn("late", F.coalesce(late, F.lit(False)))
+        landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "late").parquet(
+            f"{output_folder.rstrip('/')}/hits"
+        )
 
     query = (
-        distinct.writeStream.foreachBatch(write_batch)
+        hits.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -82,12 +70,14 @@ def daily_activity(on_time: DataFrame) -> DataFrame:
     )
 
 
-def read_output(spark: SparkSession, output_folder: str, name: str) -> DataFrame:
-    path = f"{output_folder.rstrip('/')}/{name}"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], RAW_SCHEMAS["web_hits"])
-    return spark.read.schema(RAW_SCHEMAS["web_hits"]).parquet(path)
+def landed_hits(spark: SparkSession, output_folder: str, late: bool) -> DataFrame:
+    """The distinct late, or on-time, rows that have arrived so far."""
+    try:
+        hits = spark.read.schema(LANDED).parquet(f"{output_folder.rstrip('/')}/hits")
+    except AnalysisException:
+        hits = spark.createDataFrame([], LANDED)
+    return hits.where(F.col("late") == late).drop("batch", "late").distinct()
 
 
 def web_activity_result(spark: SparkSession, output_folder: str) -> DataFrame:
-    return daily_activity(read_output(spark, output_folder, "on_time"))
+    return daily_activity(landed_hits(spark, output_folder, late=False))

@@ -37,7 +37,7 @@ def test_web_stream_restarts_and_batches(spark, small):
     late = F.col("received_at") > F.col("hit_time") + F.expr("INTERVAL 48 HOURS")
     want = web_activity.daily_activity(hits.distinct().where(~late))
     assert _sorted(got) == _sorted(want)
-    quarantined = web_activity.read_output(spark, out, "late_rows")
+    quarantined = web_activity.landed_hits(spark, out, late=True)
     assert quarantined.count() == hits.distinct().where(late).count()
 
 
@@ -55,22 +55,57 @@ def test_incremental_restart_after_stop(spark, small):
     store = tempfile.mkdtemp(prefix="store-")
     lo = raw.agg(F.min("loaded_at")).first()[0]
     incremental.run_increment(spark, raw, store, lo + dt.timedelta(days=300))
-    version, mark = incremental.committed(spark, store)
-    # A run that wrote its table but stopped before committing its watermark.
-    batch = raw.where((F.col("loaded_at") > F.lit(mark)) & (F.col("loaded_at") <= F.lit(mark + dt.timedelta(days=200))))
-    merged = incremental.merge_lines(incremental.read_store(spark, store), cleaning.clean_transactions(batch))
-    from basketry.sources.sinks import new_version, write_version
-
-    write_version(merged, f"{store}/lines", new_version())
-    assert incremental.committed(spark, store) == (version, mark)
-    incremental.catch_up(spark, raw, store, step_days=45)
+    before = incremental.committed(spark, store)
+    # A run that wrote its buckets but stopped before its commit.
+    later = raw.where((F.col("loaded_at") > before[1]) & (F.col("loaded_at") <= before[1] + dt.timedelta(days=200)))
+    incremental.write_increment(spark, later, store, before[2])
+    assert incremental.committed(spark, store) == before
+    incremental.catch_up(spark, raw, store, step_days=200)
     assert _sorted(incremental.read_store(spark, store)) == _sorted(full)
 
 
+def test_increment_rewrites_only_touched_buckets(spark, small):
+    raw = read_raw(spark, small, "txn_lines")
+    store = tempfile.mkdtemp(prefix="store-")
+    last = raw.agg(F.max("loaded_at")).first()[0]
+    incremental.run_increment(spark, raw.where(F.col("loaded_at") < last), store)
+    _, _, before = incremental.committed(spark, store)
+    incremental.run_increment(spark, raw, store)
+    number, mark, after = incremental.committed(spark, store)
+    assert (number, mark) == (2, last)
+    assert 0 < sum(before.get(b) != v for b, v in after.items()) <= raw.where(F.col("loaded_at") == last).count()
+    assert _sorted(incremental.read_store(spark, store)) == _sorted(cleaning.clean_transactions(raw))
+
+
 def test_folder_of_part_files_is_read_whole(spark, small, tmp_path):
     hits = spark.read.parquet(f"{small}/web_hits.parquet")
     hits.repartition(3).write.parquet(str(tmp_path / "in" / "web_hits.parquet"))
     out = str(tmp_path / "out")
     web_activity.stream_web_hits(spark, str(tmp_path / "in"), out, str(tmp_path / "checkpoint"))
-    rows = [web_activity.read_output(spark, out, name).count() for name in ("on_time", "late_rows")]
+    rows = [web_activity.landed_hits(spark, out, late).count() for late in (False, True)]
+    assert sum(rows) == hits.distinct().count()
+
+
+def test_old_file_that_lands_last_loses_no_row(spark, small, tmp_path):
+    hits = read_raw(spark, small, "web_hits")
+    first, last = hits.agg(F.min("received_at"), F.max("received_at")).first()
+    middle = first + (last - first) / 2
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for name, part in (("new", F.col("received_at") >= middle), ("old", F.col("received_at") < middle)):
+        hits.where(part).coalesce(1).write.parquet(f"{source}/web_hits_{name}.parquet")
+        web_activity.stream_web_hits(spark, source, out, checkpoint)
+    rows = [web_activity.landed_hits(spark, out, late).count() for late in (False, True)]
     assert sum(rows) == hits.distinct().count()
+
+
+def test_replay_of_half_written_batch(spark, small, tmp_path):
+    hits = read_raw(spark, small, "web_hits")
+    hits.coalesce(1).write.parquet(str(tmp_path / "in" / "web_hits.parquet"))
+    out = str(tmp_path / "out")
+    # What a stopped first batch leaves: some of its rows, and no finished checkpoint.
+    hits.limit(10).withColumn("batch", F.lit(0)).withColumn("late", F.lit(False)).write.partitionBy("batch", "late").parquet(
+        f"{out}/hits"
+    )
+    web_activity.stream_web_hits(spark, str(tmp_path / "in"), out, str(tmp_path / "checkpoint"))
+    late = F.col("received_at") > F.col("hit_time") + F.expr("INTERVAL 48 HOURS")
+    assert _sorted(web_activity.landed_hits(spark, out, late=False)) == _sorted(hits.distinct().where(~late))
