@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -28,14 +29,15 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import evaluation as ev
-from basketry.session import checkpoint_root
+from basketry.session import checkpoint_root, stage_folder
 
 ROW_ID = ("key", "product_id")
 
@@ -62,9 +64,9 @@ GBT_QUICK_GRID = {"rounds": [150], "learning_rate": [0.1, 0.4], "depth": [2, 4]}
 MLP_QUICK_GRID = {"hidden": [2, 5], "decay": [0.0]}
 MLP_QUICK_MAX_ITER = 200
 MLP_QUICK_REPEATS = 3
-ELASTICNET_QUICK_GRID = {"alpha": [0.0, 0.5, 1.0], "lambda": [0.01, 0.1]}
-SVM_POLY_QUICK_GRID = {"degree": [1, 2], "scale": [0.01], "cost": [2.0 ** -6, 2.0 ** -2]}
-SVM_RBF_QUICK_COSTS = [2.0 ** -3, 2.0 ** 1]
+
+#: Labelled rows are few; a fit runs a job per step, so each partition should hold enough to be worth its task.
+ROWS_PER_PARTITION = 50_000
 
 
 def grid_points(grid: dict[str, Sequence]) -> list[dict]:
@@ -100,6 +102,12 @@ def labelled(df: DataFrame, features: Sequence[str], weight: Callable[[], object
     return with_vector(df, features).select(*cols)
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` in as few partitions as its rows need, in an order that is the same in every run."""
+    parts = 1 + df.count() // ROWS_PER_PARTITION
+    return df.repartition(parts, *ROW_ID).sortWithinPartitions(*ROW_ID)
+
+
 def positive_probability(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
@@ -147,22 +155,31 @@ def tune(
     fit: Callable[[dict, DataFrame], object],
     prob: Callable[[object, DataFrame], DataFrame],
     weight: Callable[[], object] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TunedModel:
-    """Hold-out tuning over ``points``, refit of the best on all training rows, test predictions."""
-    fit_rows = labelled(train.where(F.col("is_fit")), features, weight).cache()
-    hold_rows = labelled(train.where(~F.col("is_fit")), features).cache()
+    """Hold-out tuning over ``points``, refit of the best on all training rows, test predictions.
 
-    def run(params):
-        model = fit(params, fit_rows)
-        m = holdout_metrics(prob(model, hold_rows)).first()
-        return (params_text(params), m["auc"], m["sens"], m["spec"])
+    The scores of all points are written side by side and measured in one grouped pass.
+    """
+    spark = train.sparkSession
+    fit_rows = packed(labelled(train.where(F.col("is_fit")), features, weight)).cache()
+    hold_rows = packed(labelled(train.where(~F.col("is_fit")), features)).cache()
+    folder = f"{stage_folder(spark, 'holdout')}-{uuid.uuid4().hex[:12]}"
+
+    def run(i: int) -> None:
+        scored = prob(fit(points[i], fit_rows), hold_rows)
+        scored.select("label", "prob").write.parquet(f"{folder}/point={i}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, points))
+        list(pool.map(run, range(len(points))))
+    scores = spark.read.schema("label double, prob double, point int").parquet(folder)
+    measured = {m["point"]: m for m in holdout_metrics(scores, ["point"]).collect()}
+    results = [
+        (params_text(p), *(measured[i][c] if i in measured else None for c in ("auc", "sens", "spec")))
+        for i, p in enumerate(points)
+    ]
     best = points[_choose(points, results)]
-    all_rows = labelled(train, features, weight)
-    final = fit(best, all_rows)
+    final = fit(best, packed(labelled(train, features, weight)).cache())
     fit_rows.unpersist()
     hold_rows.unpersist()
     return TunedModel(name, list(features), results, best, final, _predict(final, test, features, prob))
@@ -240,8 +257,8 @@ def tune_gbt(
         def weight():
             return F.when(F.col("target") == 1, F.lit(float(ratio))).otherwise(F.lit(1.0))
 
-    fit_rows = labelled(train.where(F.col("is_fit")), features, weight).cache()
-    hold_rows = labelled(train.where(~F.col("is_fit")), features).cache()
+    fit_rows = packed(labelled(train.where(F.col("is_fit")), features, weight)).cache()
+    hold_rows = packed(labelled(train.where(~F.col("is_fit")), features)).cache()
     rounds = sorted(grid["rounds"])
     shapes = list(itertools.product(grid["learning_rate"], grid["depth"]))
 
@@ -271,7 +288,7 @@ def tune_gbt(
     name = "gbt_weighted" if weighted else "gbt"
     if test is None:
         return TunedModel(name, list(features), results, best, None, None)
-    final = _gbt(best, weighted, seed).fit(labelled(train, features, weight))
+    final = _gbt(best, weighted, seed).fit(packed(labelled(train, features, weight)))
     return TunedModel(name, list(features), results, best, final, _predict(final, test, features, _gbt_prob))
 
 
@@ -324,7 +341,7 @@ def tune_mlp_avg(train, test, features, grid=MLP_QUICK_GRID, repeats=MLP_QUICK_R
 # ---- penalised logistic regression ---------------------------------------------------------
 
 
-def tune_elasticnet(train, test, features, grid=ELASTICNET_QUICK_GRID) -> TunedModel:
+def tune_elasticnet(train, test, features, grid=ELASTICNET_GRID) -> TunedModel:
     def fit(params, df):
         return LogisticRegression(elasticNetParam=float(params["alpha"]), regParam=float(params["lambda"]), maxIter=100).fit(df)
 
@@ -355,63 +372,63 @@ class CalibratedSVM:
         )
 
 
-def _svm_fit(mapper_for: Callable[[dict], Callable[[DataFrame], DataFrame]], n_rows: int):
+def _svm_fit(mapper_for: Callable[[dict], Callable[[DataFrame], DataFrame]]):
+    """A fit whose penalty is that of the chosen cost for whatever rows it gets.
+
+    The mapped features are used as they are: scaling each of them would undo the kernel's weights.
+    """
+
     def fit(params, df):
         mapper = mapper_for(params)
-        mapped = mapper(df).cache()
-        reg = 1.0 / (float(params["cost"]) * max(n_rows, 1))
-        svm = LinearSVC(regParam=reg, maxIter=100).fit(mapped)
+        mapped = mapper(df)
+        reg = 1.0 / (float(params["cost"]) * max(df.count(), 1))
+        svm = LinearSVC(regParam=reg, maxIter=100, standardization=False).fit(mapped)
         margins = svm.transform(mapped).select(
             "label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("features")
         )
         platt = LogisticRegression(regParam=0.0, maxIter=100).fit(margins)
-        mapped.unpersist()
         return CalibratedSVM(mapper, svm, platt)
 
     return fit
 
 
-def maclaurin_mapper(n_features: int, dims: int = 300, seed: int = 568):
-    """Random Maclaurin features for the polynomial kernel (scale x.y + 1)^degree.
+def polynomial_weights(n_features: int, degree: int, scale: float) -> list[float]:
+    """Factors that turn the terms of ``PolynomialExpansion`` into those of the kernel (scale x.y + 1)^degree.
 
-    Each of the D features is the product of ``degree`` Rademacher projections
-    of [sqrt(scale) x, 1], divided by sqrt(D), so the inner product of two
-    mapped rows is an unbiased estimate of the kernel (Kar and Karnick, 2012).
-    The map has a fixed width whatever the input width, unlike the explicit
-    polynomial expansion whose width grows with the square of the feature count.
+    Spark lists, for each feature j, the feature itself, its products with the features
+    before it, and its square. The constant term is left to the intercept.
     """
+    if degree == 1:
+        return [math.sqrt(scale)] * n_features
+    weights = []
+    for j in range(n_features):
+        weights += [math.sqrt(2.0 * scale), *[scale * math.sqrt(2.0)] * j, scale]
+    return weights
+
+
+def polynomial_mapper(n_features: int):
+    """The exact feature map of the polynomial kernel of degree 1 or 2."""
 
     def mapper_for(params: dict) -> Callable[[DataFrame], DataFrame]:
         degree = int(params["degree"])
-        root = math.sqrt(float(params["scale"]))
-        rng = np.random.default_rng(seed + degree)
-        signs = rng.choice([-1.0, 1.0], size=(degree, n_features + 1, dims))
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def project(x: pd.Series) -> pd.Series:
-            if len(x) == 0:
-                return pd.Series([], dtype=object)
-            m = np.vstack(x.to_numpy()) * root
-            m = np.hstack([m, np.ones((m.shape[0], 1))])
-            z = np.ones((m.shape[0], dims))
-            for j in range(degree):
-                z *= m @ signs[j]
-            return pd.Series(list(z / math.sqrt(dims)))
-
-        def mapper(df: DataFrame) -> DataFrame:
-            arr = df.withColumn("_z", project(vector_to_array("features")))
-            return arr.drop("features").withColumn("features", array_to_vector("_z")).drop("_z")
-
-        return mapper
+        expand = PolynomialExpansion(degree=degree, inputCol="features", outputCol="_terms")
+        weigh = ElementwiseProduct(
+            scalingVec=Vectors.dense(polynomial_weights(n_features, degree, float(params["scale"]))),
+            inputCol="_terms", outputCol="features",
+        )
+        return lambda df: weigh.transform(expand.transform(df).drop("features")).drop("_terms")
 
     return mapper_for
 
 
-def tune_svm_poly(train, test, features, grid=SVM_POLY_QUICK_GRID, seed: int = 568) -> TunedModel:
-    n = train.where(F.col("is_fit")).count()
-    mapper_for = maclaurin_mapper(len(features), seed=seed)
-    return tune("svm_poly", train, test, features, grid_points(grid), _svm_fit(mapper_for, n),
-                lambda m, df: m.probability(df), parallelism=2)
+def tune_svm_poly(train, test, features, grid=SVM_POLY_GRID) -> TunedModel:
+    """Polynomial-kernel classifier; degree 2 has about half the square of the feature count as terms.
+
+    Such rows are wide, so few points are fitted at a time.
+    """
+    mapper_for = polynomial_mapper(len(features))
+    return tune("svm_poly", train, test, features, grid_points(grid), _svm_fit(mapper_for),
+                lambda m, df: m.probability(df), parallelism=4)
 
 
 def fourier_mapper(n_features: int, sigma: float, dims: int = 200, seed: int = 568):
@@ -441,12 +458,10 @@ def fourier_mapper(n_features: int, sigma: float, dims: int = 200, seed: int = 5
     return mapper_for
 
 
-def tune_svm_rbf(train, test, features, sigma: float, costs=SVM_RBF_QUICK_COSTS) -> TunedModel:
-    n = train.where(F.col("is_fit")).count()
+def tune_svm_rbf(train, test, features, sigma: float, costs=SVM_RBF_COSTS) -> TunedModel:
     mapper_for = fourier_mapper(len(features), sigma)
     points = [{"sigma": float(sigma), "cost": c} for c in costs]
-    return tune("svm_rbf", train, test, features, points, _svm_fit(mapper_for, n), lambda m, df: m.probability(df),
-                parallelism=2)
+    return tune("svm_rbf", train, test, features, points, _svm_fit(mapper_for), lambda m, df: m.probability(df))
 
 
 def feature_importance(tuned: TunedModel) -> list[tuple[str, float, int]]:

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from basketry.operators import evaluation as ev
@@ -60,6 +61,28 @@ def test_equal_cut_offs_are_told_apart_by_whole_numbers(spark):
         assert got.cut_min_gap == min((abs(a - b), -c) for a, b, c in points)[1] * -1
 
 
+def test_polynomial_terms_multiply_to_the_kernel(spark):
+    x, y, scale = [0.5, -1.0, 2.0], [1.5, 0.25, -0.5], 0.3
+    rows = spark.createDataFrame([(0, Vectors.dense(x)), (1, Vectors.dense(y))], ["i", "features"])
+    dot = sum(a * b for a, b in zip(x, y))
+    for degree in (1, 2):
+        mapped = ml.polynomial_mapper(3)({"degree": degree, "scale": scale})(rows).orderBy("i").collect()
+        assert math.isclose(mapped[0].features.dot(mapped[1].features) + 1, (scale * dot + 1) ** degree)
+
+
+def test_tuning_measures_every_point_and_predicts_every_row(spark):
+    rows = [(f"k{i}", "p", int(i % 10 > 4), i % 3 != 0, float(i % 10), float(i % 7)) for i in range(90)]
+    table = spark.createDataFrame(rows, "key string, product_id string, target int, is_fit boolean, a double, b double")
+    grid = {"alpha": [0.0, 1.0], "lambda": [0.01, 0.1]}
+    tuned = ml.tune_elasticnet(table, table, ["a", "b"], grid)
+    assert [r[0] for r in tuned.results] == [ml.params_text(p) for p in ml.grid_points(grid)]
+    assert all(auc == 1.0 for _, auc, _, _ in tuned.results)
+    assert tuned.best == {"alpha": 0.0, "lambda": 0.01}
+    assert tuned.predictions.where("target = pred").count() == 90
+    svm = ml.tune_svm_poly(table, table, ["a", "b"], {"degree": [1, 2], "scale": [0.01], "cost": [0.25]})
+    assert len(svm.results) == 2 and svm.predictions.where("prob between 0 and 1").count() == 90
+
+
 def test_hold_out_of_one_class_has_no_sensitivity(spark):
     scored = spark.createDataFrame([(0.0, 0.2), (0.0, 0.7)], "label double, prob double")
     rates = ml.holdout_metrics(scored.withColumn("point", F.lit(1)), ["point"]).first()
