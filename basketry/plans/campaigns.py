@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import aggregates as agg
 from basketry.operators import campaigns
 from basketry.plans.orders import ORDER_SUMMARY_SQL
-from basketry.plans.similarity import PAIRS_CTE
+from basketry.plans.similarity import PAIRS_CTE, grouping_scores
 from basketry.plans.sqltext import CLEAN_LINES_CTE, dmy_date, iso_date
 from basketry.plans.workspace import DEFAULT_CUTOFF, workspace
 from basketry.session import stage_folder
@@ -103,7 +103,8 @@ def recommendation_quality(
 ) -> DataFrame:
     """How often customers later buy the new products offered to them, against offering the most popular ones."""
     ws = workspace(spark, folder, cutoff)
-    return campaigns.recommendation_quality(ws.pairs(), ws.scores(), ws.kept_lines(), cutoff, k)
+    pairs = ws.pairs()
+    return campaigns.recommendation_quality(pairs, grouping_scores(pairs, "product"), ws.kept_lines(), cutoff, k)
 
 
 RECOMMENDATION_QUALITY_SQL = f"""WITH {PAIRS_CTE},

@@ -166,7 +166,9 @@ class Workspace:
 
     @stage()
     def cf_table(self) -> DataFrame:
-        return mdl.cf_features(self.target(), self.scores(DEFAULT_NEIGHBOURS), self.item_long())
+        # Neighbours come from all customers, scores are needed for the labelled ones only.
+        pairs = self.pairs().join(self.target().select("customer_id").distinct(), "customer_id", "left_semi")
+        return mdl.cf_features(self.target(), cf.cf_scores(pairs, self.neighbours(DEFAULT_NEIGHBOURS)), self.item_long())
 
     @stage()
     def roles(self) -> DataFrame:
