@@ -135,26 +135,34 @@ def train(labelled: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) ->
     return fit(matrix, [r["lang"] for r in rows])
 
 
+def answers(model: LanguageModel | None, texts: pd.Series, worded: pd.Series) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and acceptance of each text; one without a letter, as ``worded`` tells, is unknown."""
+    names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    for i in np.flatnonzero(worded.to_numpy(bool)) if model else ():
+        p = model.scores(subwords(texts.iloc[i], len(model.logits)))
+        names[i], scores[i] = model.languages[p.argmax()], p.max()
+    known = scores >= (model.least if model else 0)
+    return names, scores, known & (np.array(names, object) != UNKNOWN)
+
+
+def worded() -> Column:
+    """Whether the text holds a letter."""
+    return F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
+
+
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """(doc_id, held_out, lang_pred, score, accepted) for ``docs`` (doc_id, held_out, text)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
         for batch in batches:
-            names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
-            for i in np.flatnonzero(batch["worded"].to_numpy(bool)) if m else ():
-                p = m.scores(subwords(batch["text"].iloc[i], len(m.logits)))
-                names[i], scores[i] = m.languages[p.argmax()], p.max()
-            known = scores >= (m.least if m else 0)
+            names, scores, accepted = answers(shared.value, batch["text"], batch["worded"])
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "lang_pred": names, "score": scores,
-                "accepted": known & (np.array(names, object) != UNKNOWN),
+                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "lang_pred": names, "score": scores, "accepted": accepted,
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    worded = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
-    return docs.select("doc_id", "held_out", "text", worded.alias("worded")).mapInPandas(
+    return docs.select("doc_id", "held_out", "text", worded().alias("worded")).mapInPandas(
         of, f"doc_id {kind}, held_out boolean, lang_pred string, score double, accepted boolean"
     )
 
@@ -164,6 +172,11 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def learned(docs: DataFrame) -> LanguageModel | None:
+    """The model of the labelled documents that are not held out."""
+    return train(docs.where(~held_out()).select(F.col("doc_id").alias("key"), "text", "lang"))
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred, score (0 to 1) and accepted.
 
@@ -172,15 +185,21 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     labelled. accepted is false for those and below the calibrated score. Repeated
     rows get equal answers; an empty table gives an empty result.
     """
-    rows = docs.select("doc_id", held_out().alias("held_out"), "text", "lang")
-    model = train(rows.where("not held_out").select(F.col("doc_id").alias("key"), "text", "lang"))
-    return predict(rows, model)
+    return predict(docs.select("doc_id", held_out().alias("held_out"), "text"), learned(docs))
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language is rejected, all columns as they were."""
-    rejected = identify_languages(docs).where("not accepted").select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    """``docs`` without the documents whose language is rejected, all columns as they were.
+
+    Each row is judged by its own text, so ids may be null or repeat.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learned(docs))
+
+    @F.pandas_udf("boolean")
+    def accepted(texts: pd.Series, worded: pd.Series) -> pd.Series:
+        return pd.Series(answers(shared.value, texts, worded)[2], dtype=bool)
+
+    return docs.where(accepted("text", worded()))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
