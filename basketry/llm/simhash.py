@@ -145,6 +145,13 @@ def fingerprint_links(distinct: DataFrame, bits: int = 4, block: int = BLOCK) ->
     )
 
 
+def linked(prints: DataFrame, first: str, bits: int) -> DataFrame:
+    """(fp, least, root) of each fingerprint of the written table ``prints``: its least ``first``, and one root for all that are linked."""
+    groups = written(prints.groupBy("fp").agg(F.min(first).alias("least")), "groups")
+    roots = written(components(fingerprint_links(groups.select("fp"), bits)), "roots")
+    return groups.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -154,9 +161,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     ids are null. An empty table gives an empty result; other columns are ignored.
     """
     prints = written(fingerprints(docs, shingle), "fingerprints")
-    groups = written(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "groups")
-    roots = written(components(fingerprint_links(groups.select("fp"), bits)), "roots")
-    labelled = groups.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    labelled = linked(prints, "doc_id", bits)
     least = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
     named = labelled.select("fp", "root").join(least, "root").select("fp", "component_id")
     return prints.join(named, "fp").select(
@@ -164,11 +169,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns as they were."""
-    dropped = near_duplicates(docs).where("doc_id != component_id or doc_id is null and component_id is not null")
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, one of its smallest doc_id, all columns as they were.
+
+    Rows are told apart by a number that is written with them, so ids may be null or
+    repeat. A null id is kept only if its whole group has none.
+    """
+
+    @F.pandas_udf("long")
+    def fp(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = written(docs.select(place.alias("place"), F.struct("*").alias("doc"), fp("text").alias("fp")), "numbered")
+    kept = linked(rows, "place", bits).groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.row").alias("kept"))
+    return rows.join(kept, F.col("place.row") == F.col("kept"), "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
