@@ -29,6 +29,8 @@ LENGTH, SHARD, ISLANDS, POPULATION, CROSSOVERS = 2048, 2000, 3, 4, 10
 #: How the vocabulary's byte-level encoding splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END = b"\0\0\0\0"
+#: The text that the vocabulary gives an id of its own, and that id.
+_SPECIAL, _SPECIAL_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 
 
 class Encoder(dict):
@@ -36,6 +38,8 @@ class Encoder(dict):
 
     A text may be cut before any space that a visible character follows, as the
     encoding never merges across it. Texts with other spaces are encoded whole.
+    The special token is one id wherever it stands, and the parts around it are
+    texts of their own.
     """
 
     def __init__(self, ranks: str, words: int = 300_000):
@@ -55,6 +59,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        return _SPECIAL_ID.join(map(self.plain, text.split(_SPECIAL)))
+
+    def plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             return self.ids(first) + b"".join(map(self.__getitem__, rest))
