@@ -3,7 +3,9 @@
 A bounded, balanced sample of labelled documents is turned into subword
 frequencies by Spark tasks; only those come to the driver, where numpy fits the
 model by stochastic gradient descent. A part of the sample is held back to set
-the softmax temperature and the score below which a prediction is rejected.
+the softmax temperature. The score below which a prediction is rejected lies
+where texts of known languages part best from those of languages that a model
+has never seen, for which the labelled languages are left out in turn.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Subword buckets, width of the embedding, and labelled documents the model is fitted on, over all languages.
 BUCKETS, WIDTH, SAMPLE = 8192, 16, 2400
+#: Models at most that leave languages out, and how much the loss of a known text weighs against keeping an unknown one.
+FOLDS, CARE = 8, 3
 UNKNOWN = "und"
 _LETTER = r"\p{L}"
 #: Bytes that separate words: all below 128 but the ASCII letters.
@@ -64,14 +68,33 @@ class LanguageModel:
         return softmax((shares @ self.logits + self.offset) / self.temperature)
 
 
+def threshold(known: np.ndarray, unknown: np.ndarray, care: float = CARE) -> float:
+    """The score that keeps most of the known and rejects most of the unknown, by shares; without unknown, one in a hundred known is below."""
+    known, unknown = np.sort(known), np.sort(unknown)
+    at = len(known) // 100
+    if len(unknown):
+        lost, passed = np.searchsorted(known, known) / len(known), 1 - np.searchsorted(unknown, known) / len(unknown)
+        at = int(np.argmin(care * lost + passed))
+    return float(known[at]) - 1e-3  # the sample's subword shares are rounded, so equal texts may score a little less
+
+
+def unseen(shares: np.ndarray, languages: list[str], folds: int = FOLDS) -> np.ndarray:
+    """Scores that rows get from models without their language; none if there are fewer than three languages."""
+    names, own, scores = np.unique(languages), np.array(languages), [np.empty(0)]
+    for k in range(min(folds, len(names)) if len(names) > 2 else 0):
+        out = np.isin(own, names[k::folds])
+        model = fit(shares[~out], own[~out].tolist())
+        scores.append(model.scores(shares[out]).max(axis=1))
+    return np.concatenate(scores)
+
+
 def fit(
-    shares: np.ndarray, languages: list[str], width: int = WIDTH, epochs: int = 40, rate: float = 0.5,
-    rejected: float = 0.001, seed: int = 7,
+    shares: np.ndarray, languages: list[str], unknown: np.ndarray = np.empty(0), width: int = WIDTH, epochs: int = 40,
+    rate: float = 0.5, seed: int = 7,
 ) -> LanguageModel:
     """Fit embeddings and softmax on subword shares (float32, changed in place); every fifth row is held back for the calibration.
 
-    ``rejected`` is the share of held-back rows of known languages that the
-    threshold may turn away.
+    ``unknown`` holds scores of texts in unknown languages, which the threshold is to reject.
     """
     names = sorted(set(languages))
     y = np.searchsorted(names, languages)
@@ -102,7 +125,7 @@ def fit(
     if len(held):
         z, right = x[held] @ (embed @ out) + bias, (np.arange(len(held)), y[held])
         model.temperature = float(min(np.geomspace(0.25, 8, 41), key=lambda t: -np.log(softmax(z / t)[right] + 1e-12).mean()))
-        model.least = float(np.quantile(softmax(z / model.temperature).max(axis=1), rejected, method="lower"))
+        model.least = threshold(softmax(z / model.temperature).max(axis=1), unknown)
     return model
 
 
@@ -132,7 +155,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) ->
     for i, r in enumerate(rows):
         matrix[i] = np.frombuffer(r["shares"], np.float16)
     matrix /= 1000
-    return fit(matrix, [r["lang"] for r in rows])
+    languages = [r["lang"] for r in rows]
+    return fit(matrix, languages, unseen(matrix, languages))
 
 
 def answers(model: LanguageModel | None, texts: pd.Series, worded: pd.Series) -> tuple[list[str], np.ndarray, np.ndarray]:
