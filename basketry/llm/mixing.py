@@ -1,10 +1,10 @@
-"""Mix sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
+"""Mix sources to target weights by Sainte-Laguë apportionment of all words of the mix.
 
-Documents are dealt by hash into shards of about equal size. In each shard a
-source has a claim on its part of the target; it receives one block for every
-quotient claim / (2k + 1), k = 0, 1, ..., of at least half a block, which are the
-highest quotients of the shard. The documents of a source lie in seeded order, and
-its quota covers them from the start, over again if it exceeds what they hold.
+Sources compete for the words with the quotients target / (2k + 1), k = 0, 1, ...,
+and the highest ones win. The documents of a source lie in seeded order, dealt by
+hash into shards of about equal size, and its quota covers them from the start, over
+again if it exceeds what they hold. Only the shard in which the quota ends is counted
+word by word.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from basketry.session import written
 
-#: Weights of the sources in their order, repeating; most times that a source is used; words of a block and of a shard.
-WEIGHTS, REPEATS, BLOCK, SHARD = (5, 2, 1), 3, 32, 131_072
+#: Weights of the sources in their order, repeating; most times that a source is used; words of a shard.
+WEIGHTS, REPEATS, SHARD = (5, 2, 1), 3, 131_072
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,33 +45,66 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
     )
 
 
-def apportion(
-    docs: DataFrame, sizes: DataFrame, seed: int = 0, block: int = BLOCK, shard: int = SHARD, **targets
-) -> DataFrame:
+def source_quotas(targets: DataFrame, repeats: int = REPEATS) -> DataFrame:
+    """``targets`` (source, source_size, target) with quota, the whole words of each source; their sum is that of the targets.
+
+    The divisor that gives this sum is so near 1 that ``low`` words are certain and
+    at most one more than ``high`` compete, about two for each source.
+    """
+    every = Window.partitionBy()
+    total = F.sum("target").over(every)
+    slack = F.count("*").over(every) / (2 * F.greatest(total, F.lit(1.0)))
+    bounds = targets.select(
+        "*", F.round(total).cast("long").alias("total"),
+        F.greatest(F.lit(0), F.floor(F.col("target") * (1 - slack) + 0.5)).cast("long").alias("low"),
+        F.floor(F.col("target") * (1 + slack) + 0.5).cast("long").alias("high"),
+    ).withColumn("open", F.col("total") - F.sum("low").over(every))
+    best = Window.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), F.col("source").asc_nulls_last(), "k")
+    return (
+        bounds.withColumn("k", F.explode(F.sequence("low", "high")))
+        .withColumn("won", F.row_number().over(best) <= F.col("open"))
+        .groupBy("source", "source_size", "target", "low")
+        .agg(F.count_if("won").alias("more"))
+        .select("source", "source_size", "target", F.least(F.col("low") + F.col("more"), F.col("source_size") * repeats).alias("quota"))
+    )
+
+
+def apportion(docs: DataFrame, sizes: DataFrame, seed: int = 0, shard: int = SHARD, **targets) -> DataFrame:
     """``docs`` (row, doc_id, source, size) with source_size, target and taken, the words that the mix takes of each.
 
-    ``sizes`` holds source and size of the same documents. ``row`` is carried along.
+    ``sizes`` holds doc_id, source and size of the same documents. ``row`` is carried along.
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    found = source_targets(sizes, **targets).withColumnRenamed("source", "of")
-    key = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
-    cell = Window.partitionBy("shard", "source")
-    order = cell.orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    dealt = (
+    place = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
+    number = F.pmod(F.xxhash64("place"), F.lit(total // shard + 1))
+    quotas = source_quotas(source_targets(sizes, **targets), targets.get("repeats", REPEATS))
+    # What is left of a quota after whole rounds ends in one shard of the source; those before it are taken whole.
+    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    held = sizes.withColumn("place", place).groupBy("source", number.alias("shard")).agg(F.sum("size").alias("held"))
+    ends = held.withColumn("end", F.sum("held").over(before)).withColumnRenamed("source", "of")
+    rest = F.when(F.col("source_size") > 0, F.expr("quota % source_size")).otherwise(0)
+    last = F.struct(F.col("shard").alias("shard"), (F.col("rest") - F.col("end") + F.col("held")).alias("left"))
+    found = written(
+        quotas.withColumn("rest", rest)
+        .join(ends, F.col("source").eqNullSafe(F.col("of")))
+        .groupBy(F.col("source").alias("of"), "source_size", "target", "quota")
+        .agg(F.min(F.when(F.col("end") > F.col("rest"), last)).alias("last")),
+        "quotas",
+    )
+    order = Window.partitionBy("shard", "source").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    part = (
+        F.when(F.col("shard") < F.col("last.shard"), F.col("size"))
+        .when(F.col("shard") > F.col("last.shard"), 0)
+        .otherwise(F.greatest(F.lit(0), F.least("size", F.col("last.left") - F.col("end") + F.col("size"))))
+    )
+    taken = F.when(F.col("source_size") > 0, F.expr("quota div source_size") * F.col("size") + part).otherwise(0)
+    return (
         docs.join(found, docs["source"].eqNullSafe(found["of"]))
-        .drop("of")
-        .withColumn("place", key)
-        .withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(total // shard + 1)))
-        .withColumn("held", F.sum("size").over(cell))
+        .withColumn("place", place)
+        .withColumn("shard", number)
         .withColumn("end", F.sum("size").over(order))
-    )
-    claim = F.col("target") * F.col("held") / F.col("source_size")
-    limit = targets.get("repeats", REPEATS)
-    quota = F.least((F.floor(claim / block + 0.5) * block).cast("long"), F.col("held") * limit)
-    part = F.greatest(F.lit(0), F.least("size", F.expr("quota % held - (end - size)")))
-    taken = F.when(F.col("held") > 0, F.expr("quota div held") * F.col("size") + part).otherwise(0)
-    return dealt.withColumn("quota", quota).withColumn("taken", taken.cast("long")).select(
-        *docs.columns, "source_size", "target", "taken"
+        .withColumn("taken", taken.cast("long"))
+        .select(*docs.columns, "source_size", "target", "taken")
     )
 
 
@@ -100,7 +133,8 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     size = words(F.col("text")).alias("size")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", size)
     times = F.sequence(F.lit(0), F.expr("(taken - 1) div size")).alias("time")
-    some = apportion(rows, docs.select("source", size), seed).where("taken > 0").select("row", "size", "taken", F.explode(times).alias("time"))
+    sizes = written(docs.select("doc_id", "source", size), "sizes")
+    some = apportion(rows, sizes, seed).where("taken > 0").select("row", "size", "taken", F.explode(times).alias("time"))
     left = F.expr("cast(taken - time * size as int)")
     cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(_WORD), F.lit(0)), 1, left), " ")
     text = F.when(left >= F.col("size"), F.col("row.text")).otherwise(cut)
