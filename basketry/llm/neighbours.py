@@ -14,14 +14,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.session import written
 
 #: Neighbours of a query, vectors the tree is fitted on, children of a node, and vectors of the sample that a leaf holds at most.
 NEAREST, SAMPLE, CHILDREN, LEAF = 20, 20_000, 8, 64
-#: Share of the true neighbours that held-back vectors must find, and vectors that a task compares with the queries of a leaf at once.
+#: Share of the true neighbours that held-back vectors must find, and vectors, and queries, of a leaf that a task compares at once.
 RECALL, BLOCK = 0.97, 4096
 
 
@@ -107,13 +107,32 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, sample: int = SAMPLE) -> DataFrame:
+def deal(asking: DataFrame, index: DataFrame, wanted: np.ndarray, held: np.ndarray, block: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors (leaf, ticket) with block and part, so that each query meets each vector of its leaf once.
+
+    ``wanted`` and ``held`` count the queries and the vectors of each leaf. About
+    ``block`` rows of either side have the same leaf, block and part.
+    """
+
+    def blocks(counts: np.ndarray) -> Column:
+        return F.element_at(F.array(*(F.lit(int(-(-c // block)) or 1) for c in counts)), F.col("leaf") + 1)
+
+    def dealt(side: DataFrame, own: str, counts: np.ndarray, other: str, others: np.ndarray) -> DataFrame:
+        one = F.pmod(F.xxhash64("ticket"), blocks(counts)).cast("int")
+        return side.withColumn(own, one).withColumn(other, F.explode(F.sequence(F.lit(0), blocks(others) - 1))).drop("ticket")
+
+    return dealt(asking, "part", wanted, "block", held), dealt(index, "block", held, "part", wanted)
+
+
+def nearest_vectors(
+    vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, sample: int = SAMPLE, block: int = BLOCK
+) -> DataFrame:
     """(query_id, rank, vec_id, score) of the vectors with the largest inner products with each query.
 
     ``vectors`` and ``queries`` have vec_id and embedding, all of one length. A vector
     is no neighbour of its own id. Ties go to the smaller vec_id. Unusable vectors
     take no part; an empty table gives an empty result; other columns are ignored. A
-    leaf with very many vectors is searched in blocks by several tasks. Queries open
+    leaf with very many vectors or queries is searched in blocks of both by several tasks. Queries open
     more leaves if those they should open hold too few vectors.
     """
     spark = vectors.sparkSession
@@ -132,7 +151,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
                 yield batch.assign(leaf=tree.file(tree.lifted(np.stack(batch["v"]))))
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    index = written(rows.mapInPandas(filed, f"vec_id {kind}, v array<double>, leaf int"), "index")
+    ticket = F.monotonically_increasing_id().alias("ticket")
+    index = written(rows.mapInPandas(filed, f"vec_id {kind}, v array<double>, leaf int").select("*", ticket), "index")
     held = np.zeros(shared.value.leaves + 1, np.int64)
     for r in index.groupBy("leaf").count().collect():  # one number for each leaf of the bounded tree
         held[r["leaf"]] = r["count"]
@@ -141,19 +161,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, count = shared.value, sizes.value
         for batch in batches:
-            ids, leaves, blocks = [], [], []
-            for i, q in enumerate(batch["v"]):
-                seen = 0
+            opened = []
+            for q in batch["v"]:
+                seen, leaves = 0, []
                 for k, leaf in enumerate(tree.walk(q)):
                     if k >= tree.visits and seen > 2 * nearest:
                         break
                     seen += count[leaf]
-                    for b in range(-(-int(count[leaf]) // BLOCK)):
-                        ids.append(i)
+                    if count[leaf]:
                         leaves.append(leaf)
-                        blocks.append(b)
-            out = batch.iloc[ids]
-            yield out.assign(leaf=leaves, block=blocks)
+                opened.append(leaves)
+            yield batch.assign(leaves=opened)
 
     def compared(key: tuple, asking: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -169,12 +187,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
             parts.append(pd.DataFrame({"query_id": q, "vec_id": ids[best], "score": score[best]}))
         return pd.concat(parts[1:])
 
-    counts = F.element_at(F.array(*(F.lit(int(-(-c // BLOCK)) or 1) for c in held)), F.col("leaf") + 1)
-    dealt = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), counts).cast("int"))
-    asking = usable(queries).mapInPandas(asked, f"vec_id {kind}, v array<double>, leaf int, block int")
-    near = asking.groupBy("leaf", "block").cogroup(dealt.groupBy("leaf", "block")).applyInPandas(
-        compared, f"query_id {kind}, vec_id {kind}, score double"
-    )
+    visits = written(usable(queries).mapInPandas(asked, f"vec_id {kind}, v array<double>, leaves array<int>").select("*", ticket), "visits")
+    asking = visits.select("vec_id", "v", "ticket", F.explode("leaves").alias("leaf"))
+    wanted = np.zeros_like(held)
+    for r in asking.groupBy("leaf").count().collect():
+        wanted[r["leaf"]] = r["count"]
+
+    key = ["leaf", "block", "part"]
+    asking, own = deal(asking, index, wanted, held, block)
+    near = asking.groupBy(*key).cogroup(own.groupBy(*key)).applyInPandas(compared, f"query_id {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 

@@ -74,3 +74,13 @@ def test_vectors_found_are_the_nearest(spark):
     few = neighbours.nearest_vectors(vectors.where("vec_id < 5"), vectors.where("vec_id = 0"))
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2, 3, 4]
     assert neighbours.nearest_vectors(vectors.limit(0), vectors).count() == 0
+
+
+def test_queries_of_a_leaf_are_compared_in_blocks(spark):
+    vectors = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(600)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(vectors, vectors, nearest=3, block=100)
+    assert got.count() == 1800 and got.where("query_id > 2 and vec_id != rank - 1").count() == 0
+    rows = spark.range(600).selectExpr("0 as leaf", "id as ticket")
+    for side in neighbours.deal(rows, rows, np.array([600]), np.array([600]), 100):
+        sizes = [r["count"] for r in side.groupBy("leaf", "block", "part").count().collect()]
+        assert len(sizes) == 36 and sum(sizes) == 3600 and max(sizes) < 150
