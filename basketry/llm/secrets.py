@@ -1,8 +1,8 @@
 """Find secrets in texts and tell credentials of one owner from examples that everybody copies.
 
 Patterns give candidate spans. Their values, as hashes, are counted over the whole
-corpus by the owners and repositories that hold them: a value that many owners have
-is an example from some manual, one that few have looks live. Long mixed tokens
+corpus by the owners and repositories that hold them: a value that many owners or
+very many repositories have is an example from some manual, any other looks live. Long mixed tokens
 without any keyword beside them are findings only if they look live.
 """
 
@@ -21,8 +21,8 @@ KINDS = {
 }
 #: Tokens that count only if few owners have them: no keyword, but small and capital letters and digits in one run.
 BARE = ("bare", r"[A-Za-z0-9+/_-]{24,}", r"(?=.*[a-z])(?=.*[A-Z]).*[0-9]")
-#: From so many distinct owners on, a value is a widely copied example.
-COPIED = 3
+#: From so many distinct owners on, or so many repositories of any owners, a value is a widely copied example.
+COPIED, SPREAD = 3, 20
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int, looks: str = "") -> Column:
@@ -75,18 +75,20 @@ def ownership(spans: DataFrame) -> DataFrame:
     )
 
 
-def find_secrets(docs: DataFrame, copied: int = COPIED) -> tuple[DataFrame, DataFrame]:
+def find_secrets(docs: DataFrame, copied: int = COPIED, spread: int = SPREAD) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` and their findings: row, kind, start, end, value, owners, repositories and live.
 
     Positions count characters, and the end is exclusive. ``value`` is a hash, so no
-    secret is stored. A finding is live if fewer than ``copied`` owners have its
-    value. Matches of a kind do not overlap; bare tokens are left out if they are
+    secret is stored. A finding is live if fewer than ``copied`` owners and fewer
+    than ``spread`` repositories have its value. Matches of a kind do not overlap; bare tokens are left out if they are
     copied or overlap another finding. A null text is empty, a null owner is one
     owner, and repeated rows have their own findings.
     """
     rows, spans = candidates(docs)
     spans = written(spans, "spans")
-    rated = spans.join(ownership(spans), "value").withColumn("live", F.col("owners") < copied)
+    rated = spans.join(ownership(spans), "value").withColumn(
+        "live", (F.col("owners") < copied) & (F.col("repositories") < spread)
+    )
     named, bare = rated.where(F.col("kind") != BARE[0]), rated.where((F.col("kind") == BARE[0]) & F.col("live"))
     n = named.select(F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"))
     alone = bare.join(n, (F.col("row") == F.col("r")) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")), "left_anti")
