@@ -1,43 +1,50 @@
-"""Classifier training and tuning with Spark ML.
+"""Purchase classifiers with Spark ML: families, hold-out tuning, cross-validation and whole models.
 
-Every model is tuned the same way: each grid point is fitted on the 'fit'
-training rows and scored by AUC (plus sensitivity and specificity at 0.5) on
-the 'holdout' rows, the best point (first in grid order on ties) is refitted on
-all training rows and predicts the test rows. Grid points are fitted from a
-small thread pool, so Spark runs several fits at once.
+A family names a grid of parameters and the Spark ML stages of one point of it. Every
+family is tuned the same way: each point is fitted on the 'fit' training rows and
+measured on the 'holdout' rows, the best one (first in grid order on ties) is fitted again
+on all training rows. Points are fitted from a small thread pool, so Spark runs several fits
+at once, and the scores of all points are measured in one grouped pass.
 
-Boosted trees are fitted once per (learning rate, depth) with the largest round
-count; the smaller round counts of the grid are scored by summing only the
-first trees' outputs, as the boosting sum is additive in its trees.
+A tuned model holds all it takes to score rows of the modelling table, scaling and
+calibration included, and is saved and loaded as one Spark ML pipeline.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, PolynomialExpansion, SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.columns import order_hash
 from basketry.operators import evaluation as ev
+from basketry.operators.modelling import scaling_stats
+from basketry.operators.ordering import global_row_number
 from basketry.session import checkpoint_root, stage_folder
+from basketry.sources.runs import StoredRun
 
 ROW_ID = ("key", "product_id")
 
@@ -46,7 +53,7 @@ def _frange(lo: float, hi: float, n: int) -> list[float]:
     return [round(lo + (hi - lo) * i / (n - 1), 10) for i in range(n)]
 
 
-# Tuning grids of each model (full size).
+# Tuning grids of each model.
 GBT_GRID = {
     "rounds": list(range(150, 501, 10)),
     "learning_rate": [0.1, 0.2, 0.4, 0.6, 0.8, 1.0],
@@ -57,17 +64,14 @@ MLP_MAX_ITER = 2000
 ELASTICNET_GRID = {"alpha": [0.0, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0], "lambda": _frange(0.01, 0.2, 50)}
 SVM_POLY_GRID = {"degree": [1, 2], "scale": [0.01, 0.005], "cost": [2.0 ** x for x in _frange(-6, -2, 10)]}
 SVM_RBF_COSTS = [2.0 ** x for x in range(-3, 5)]
-MLP_REPEATS = 10
-
-# Reduced grids: the same parameters spanning each range, sized for one local machine.
-GBT_QUICK_GRID = {"rounds": [150], "learning_rate": [0.1, 0.4], "depth": [2, 4]}
-MLP_QUICK_GRID = {"hidden": [2, 5], "decay": [0.0]}
-MLP_QUICK_MAX_ITER = 200
-MLP_QUICK_REPEATS = 3
 
+#: Relative change of the loss at which a logistic regression has converged; smaller ones move no AUC by a thousandth.
+TOLERANCE = 1e-4
 #: Labelled rows are few; a fit runs a job per step, so each partition should hold enough to be worth its task.
 ROWS_PER_PARTITION = 50_000
 
+TUNING = "model string, place int, params string, auc double, sens double, spec double, best boolean"
+
 
 def grid_points(grid: dict[str, Sequence]) -> list[dict]:
     names = list(grid)
@@ -78,28 +82,50 @@ def params_text(params: dict) -> str:
     return ";".join(f"{k}={v:g}" if isinstance(v, float) else f"{k}={v}" for k, v in params.items())
 
 
+@dataclass(frozen=True)
+class Family:
+    """A kind of classifier.
+
+    ``stages`` gives the Spark ML stages of a grid point for a number of training rows; they lead
+    from the vector ``features`` to ``probability``. ``measure`` replaces ``point_metrics`` where one
+    fit serves several points. Rows are projected onto the unit sphere first if ``spatial``.
+    """
+
+    name: str
+    points: list[dict]
+    stages: Callable[[dict, int], list]
+    parallelism: int = 8
+    spatial: bool = False
+    measure: Callable[[Family, list[tuple[DataFrame, DataFrame]]], dict] | None = None
+
+
 @dataclass
 class TunedModel:
-    name: str
-    features: list[str]
-    results: list[tuple[str, float | None, float | None, float | None]]
-    best: dict
-    model: object
+    """Results of every grid point, the model of the best one, and its predictions of the test rows."""
+
+    tuning: DataFrame
+    model: PipelineModel
     predictions: DataFrame
-    extra: dict = field(default_factory=dict)
 
 
-def with_vector(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
-    """Assemble the numeric feature columns into one vector (nulls as 0)."""
-    filled = df.fillna(0.0, subset=list(features))
-    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(filled)
+def scaling(train: DataFrame, features: Sequence[str], spatial: bool = False) -> list[Transformer]:
+    """Stages from feature columns to a vector centred and scaled by the training rows; nulls and constants are 0."""
+    terms = []
+    for i, (name, (mean, sd)) in enumerate(scaling_stats(train, features).items()):
+        term = f"coalesce((cast(`{name}` as double) - ({mean!r}D)) / {sd!r}D, 0D)" if sd else "0D"
+        terms.append(f"{term} as _scaled{i}")
+    names = [f"_scaled{i}" for i in range(len(terms))]
+    stages = [
+        SQLTransformer(statement=f"select *, {', '.join(terms)} from __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="_scaled" if spatial else "features"),
+    ]
+    return [*stages, Normalizer(inputCol="_scaled", outputCol="features")] if spatial else stages
 
 
-def labelled(df: DataFrame, features: Sequence[str], weight: Callable[[], object] | None = None) -> DataFrame:
-    cols = [*ROW_ID, F.col("target").cast("double").alias("label"), "features"]
-    if weight is not None:
-        cols.append(weight().alias("weight"))
-    return with_vector(df, features).select(*cols)
+def labelled(df: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
+    """(key, product_id, label, features) of rows with a target."""
+    rows = PipelineModel(list(stages)).transform(df)
+    return rows.select(*ROW_ID, F.col("target").cast("double").alias("label"), "features")
 
 
 def packed(df: DataFrame) -> DataFrame:
@@ -108,11 +134,11 @@ def packed(df: DataFrame) -> DataFrame:
     return df.repartition(parts, *ROW_ID).sortWithinPartitions(*ROW_ID)
 
 
-def positive_probability(col: str = "probability"):
+def positive_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def holdout_metrics(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def holdout_metrics(scored: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """AUC, sensitivity and specificity (predicting 1 at prob >= 0.5) per group of scored rows."""
     obs = scored.select(*group_cols, F.col("label").cast("int").alias("obs"), F.col("prob").alias("score"))
     area = ev.auc(obs, "obs", "score", group_cols)
@@ -120,276 +146,155 @@ def holdout_metrics(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
         F.try_divide(F.count_if((F.col("obs") == 1) & (F.col("score") >= 0.5)), F.count_if(F.col("obs") == 1)).alias("sens"),
         F.try_divide(F.count_if((F.col("obs") == 0) & (F.col("score") < 0.5)), F.count_if(F.col("obs") == 0)).alias("spec"),
     )
-    if group_cols:
-        return area.join(rates, list(group_cols))
-    return _single(area, rates)
+    return area.join(rates, list(group_cols))
 
 
-def _single(area: DataFrame, rates: DataFrame) -> DataFrame:
-    a = area.first()["auc"]
-    return rates.select(F.lit(a).cast("double").alias("auc"), "sens", "spec")
+def fitted(family: Family, point: dict, rows: DataFrame, size: int) -> PipelineModel:
+    """The stages of ``point`` fitted on ``rows``, of which there are ``size``."""
+    return Pipeline(stages=family.stages(point, size)).fit(rows)
 
 
-def _choose(points: list[dict], metrics: list[tuple]) -> int:
-    best, best_auc = 0, -math.inf
-    for i, (_, auc, _, _) in enumerate(metrics):
-        if auc is not None and auc > best_auc:
-            best, best_auc = i, auc
-    return best
-
-
-def _predict(model, test: DataFrame, features: Sequence[str], prob_fn) -> DataFrame:
-    scored = prob_fn(model, labelled(test, features))
-    return scored.select(
-        *ROW_ID, F.col("label").cast("int").alias("target"), F.col("prob"),
-        (F.col("prob") >= 0.5).cast("int").alias("pred"),
-    )
+def point_metrics(family: Family, splits: list[tuple[DataFrame, DataFrame]]) -> dict[tuple[int, int], tuple]:
+    """(auc, sens, spec) by (split, point): every point fitted on the first rows of every split and measured on the second.
 
-
-def tune(
-    name: str,
-    train: DataFrame,
-    test: DataFrame,
-    features: Sequence[str],
-    points: list[dict],
-    fit: Callable[[dict, DataFrame], object],
-    prob: Callable[[object, DataFrame], DataFrame],
-    weight: Callable[[], object] | None = None,
-    parallelism: int = 8,
-) -> TunedModel:
-    """Hold-out tuning over ``points``, refit of the best on all training rows, test predictions.
-
-    The scores of all points are written side by side and measured in one grouped pass.
+    Fits of all splits run side by side. Their scores form one stored table, which is
+    measured in one pass.
     """
-    spark = train.sparkSession
-    fit_rows = packed(labelled(train.where(F.col("is_fit")), features, weight)).cache()
-    hold_rows = packed(labelled(train.where(~F.col("is_fit")), features)).cache()
-    folder = f"{stage_folder(spark, 'holdout')}-{uuid.uuid4().hex[:12]}"
-
-    def run(i: int) -> None:
-        scored = prob(fit(points[i], fit_rows), hold_rows)
-        scored.select("label", "prob").write.parquet(f"{folder}/point={i}")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run, range(len(points))))
-    scores = spark.read.schema("label double, prob double, point int").parquet(folder)
-    measured = {m["point"]: m for m in holdout_metrics(scores, ["point"]).collect()}
-    results = [
-        (params_text(p), *(measured[i][c] if i in measured else None for c in ("auc", "sens", "spec")))
-        for i, p in enumerate(points)
-    ]
-    best = points[_choose(points, results)]
-    final = fit(best, packed(labelled(train, features, weight)).cache())
-    fit_rows.unpersist()
-    hold_rows.unpersist()
-    return TunedModel(name, list(features), results, best, final, _predict(final, test, features, prob))
+    spark = splits[0][0].sparkSession
+    folder = f"{stage_folder(spark, 'scores')}-{uuid.uuid4().hex[:12]}"
+    sizes = [fit_rows.count() for fit_rows, _ in splits]
 
+    def run(job: tuple[int, int]) -> None:
+        split, place = job
+        fit_rows, check_rows = splits[split]
+        scored = fitted(family, family.points[place], fit_rows, sizes[split]).transform(check_rows)
+        scored.select("label", positive_probability().alias("prob")).write.parquet(f"{folder}/split={split}/point={place}")
 
-# ---- boosted trees -------------------------------------------------------------------------
+    with ThreadPoolExecutor(max_workers=family.parallelism) as pool:
+        list(pool.map(run, itertools.product(range(len(splits)), range(len(family.points)))))
+    scores = spark.read.schema("label double, prob double, split int, point int").parquet(folder)
+    return {(m["split"], m["point"]): (m["auc"], m["sens"], m["spec"]) for m in holdout_metrics(scores, ["split", "point"]).collect()}
 
 
-def _gbt(params: dict, weighted: bool, seed: int) -> GBTClassifier:
-    est = GBTClassifier(
-        maxIter=int(params["rounds"]), stepSize=float(params["learning_rate"]), maxDepth=int(params["depth"]),
-        subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
-    )
-    return est.setWeightCol("weight") if weighted else est
+def tuning_table(family: Family, train: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
+    """One row per grid point with its measures on the hold-out rows; ``best`` marks the largest AUC, the first on ties."""
+    rows = labelled(train.where("is_fit"), stages), labelled(train.where("not is_fit"), stages)
+    split = tuple(packed(r).cache() for r in rows)
+    found = (family.measure or point_metrics)(family, [split])
+    for r in split:
+        r.unpersist()
+    measures = [found.get((0, i), (None, None, None)) for i in range(len(family.points))]
+    best = max(range(len(measures)), key=lambda i: (-math.inf if measures[i][0] is None else measures[i][0], -i))
+    table = [(family.name, i, params_text(p), *m, i == best) for i, (p, m) in enumerate(zip(family.points, measures, strict=True))]
+    return train.sparkSession.createDataFrame(table, TUNING)
 
 
-def _gbt_prob(model, df: DataFrame) -> DataFrame:
-    return model.transform(df).withColumn("prob", positive_probability())
+def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(key, product_id, target, prob, pred) of labelled rows of the modelling table."""
+    scored = model.transform(rows).withColumn("prob", positive_probability())
+    return scored.select(*ROW_ID, F.col("target").cast("int").alias("target"), "prob", (F.col("prob") >= 0.5).cast("int").alias("pred"))
 
 
-TREES_PER_PASS = 25
-
+def tuned(run: StoredRun, family: Family, train: DataFrame, test: DataFrame, features: Sequence[str]) -> TunedModel:
+    """Tune ``family``, fit the best point on all training rows and predict the test rows.
 
-def truncated_margins(model, df: DataFrame, rounds: Sequence[int], trees_per_pass: int = TREES_PER_PASS) -> DataFrame:
-    """Boosting margin of the first k trees for each k in ``rounds``, as columns m_<k>.
-
-    Trees are applied ``trees_per_pass`` at a time onto a running margin; after
-    each pass the rows are checkpointed, so the plan never holds hundreds of
-    chained tree projections (whose analysis time grows with the square of
-    their number).
+    The results, the model and the predictions are stages of ``run``: each is built once.
     """
-    checkpoint_root(df.sparkSession)
-    wanted = sorted({int(k) for k in rounds})
-    trees, weights = model.trees, model.treeWeights
-    scored = df.select(*ROW_ID, "label", "features", F.lit(0.0).alias("_m"))
-    kept: list[int] = []
-    for start in range(0, len(trees), trees_per_pass):
-        names = []
-        for t in range(start, min(start + trees_per_pass, len(trees))):
-            name = f"_t{t}"
-            scored = trees[t].copy().setFeaturesCol("features").setPredictionCol(name).transform(scored)
-            names.append(name)
-        running = F.col("_m")
-        marks = []
-        for t, name in enumerate(names, start=start + 1):
-            running = running + F.col(name) * F.lit(float(weights[t - 1]))
-            if t in wanted:
-                marks.append(running.alias(f"m_{t}"))
-        scored = scored.select(*ROW_ID, "label", "features", *[f"m_{k}" for k in kept], *marks, running.alias("_m"))
-        kept += [t for t in range(start + 1, start + len(names) + 1) if t in wanted]
-        scored = scored.checkpoint(eager=True)
-    return scored.select(*ROW_ID, "label", *[F.col(f"m_{k}") if k in kept else F.col("_m").alias(f"m_{k}") for k in wanted])
-
-
-def tune_gbt(
-    train: DataFrame,
-    test: DataFrame | None,
-    features: Sequence[str],
-    grid: dict = GBT_QUICK_GRID,
-    weighted: bool = False,
-    seed: int = 568,
-    parallelism: int = 4,
-) -> TunedModel:
-    """Boosted trees tuned over rounds x learning rate x depth on the hold-out rows.
-
-    With ``weighted`` each positive row weighs (negative rows) / (positive rows).
-    Without test rows only the grid results are returned (no refit).
-    """
-    weight = None
-    if weighted:
-        counts = train.groupBy("target").count().collect()
-        by = {r["target"]: r["count"] for r in counts}
-        ratio = by.get(0, 0) / max(by.get(1, 0), 1)
-
-        def weight():
-            return F.when(F.col("target") == 1, F.lit(float(ratio))).otherwise(F.lit(1.0))
 
-    fit_rows = packed(labelled(train.where(F.col("is_fit")), features, weight)).cache()
-    hold_rows = packed(labelled(train.where(~F.col("is_fit")), features)).cache()
-    rounds = sorted(grid["rounds"])
-    shapes = list(itertools.product(grid["learning_rate"], grid["depth"]))
+    def stages() -> list[Transformer]:
+        return scaling(train, features, family.spatial)
 
-    def run(shape):
-        lr, depth = shape
-        model = _gbt({"rounds": rounds[-1], "learning_rate": lr, "depth": depth}, weighted, seed).fit(fit_rows)
-        margins = truncated_margins(model, hold_rows, rounds)
-        long = margins.select(
-            "label", F.explode(F.array(*[F.struct(F.lit(k).alias("rounds"), F.col(f"m_{k}").alias("m")) for k in rounds])).alias("r")
-        ).select("label", "r.rounds", (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("r.m")))).alias("prob"))
-        metrics = {r["rounds"]: r for r in holdout_metrics(long, ["rounds"]).collect()}
-        out = []
-        for k in rounds:
-            m = metrics.get(k)
-            params = {"rounds": k, "learning_rate": lr, "depth": depth}
-            out.append((params, (params_text(params), m["auc"] if m else None, m["sens"] if m else None, m["spec"] if m else None)))
-        return out
+    def refit() -> PipelineModel:
+        point = family.points[results.where("best").first()["place"]]
+        prepare = stages()
+        rows = packed(labelled(train, prepare)).cache()
+        model = fitted(family, point, rows, rows.count())
+        rows.unpersist()
+        return PipelineModel([*prepare, *model.stages])
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        per_shape = list(pool.map(run, shapes))
-    by_params = {params_text(p): (p, r) for chunk in per_shape for p, r in chunk}
-    points = grid_points(grid)
-    results = [by_params[params_text(p)][1] for p in points]
-    best = points[_choose(points, results)]
-    fit_rows.unpersist()
-    hold_rows.unpersist()
-    name = "gbt_weighted" if weighted else "gbt"
-    if test is None:
-        return TunedModel(name, list(features), results, best, None, None)
-    final = _gbt(best, weighted, seed).fit(packed(labelled(train, features, weight)))
-    return TunedModel(name, list(features), results, best, final, _predict(final, test, features, _gbt_prob))
+    results = run.table(f"tuning/{family.name}", lambda: tuning_table(family, train, stages()).coalesce(1))
+    model = run.model(f"models/{family.name}", refit)
+    return TunedModel(results, model, run.table(f"predictions/{family.name}", lambda: predictions(model, test)))
 
 
-# ---- neural networks -----------------------------------------------------------------------
+def with_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
+    """``rows`` with a seeded ``fold`` from 1; the sizes of folds differ by one row at most."""
+    order = [order_hash(seed, *ROW_ID), *(F.col(c) for c in ROW_ID)]
+    return global_row_number(rows, order, name="fold").withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
 
 
-def _mlp_prob(model, df: DataFrame) -> DataFrame:
-    return model.transform(df).withColumn("prob", positive_probability())
-
-
-def _mlp_fit(n_features: int, max_iter: int, seed: int):
-    def fit(params, df):
-        return MultilayerPerceptronClassifier(
-            layers=[n_features, int(params["hidden"]), 2], maxIter=max_iter, seed=seed, blockSize=128
-        ).fit(df)
-
-    return fit
+def cross_validated(family: Family, train: DataFrame, features: Sequence[str], folds: int = 5, seed: int = 568) -> DataFrame:
+    """(params, fold, auc): each grid point fitted on all folds but one and measured on that one.
 
+    Fold 0 holds the mean over the folds, null if one of them lacks a class.
+    """
+    vectors = labelled(train, scaling(train, features, family.spatial))
+    rows = with_folds(vectors, folds, seed).cache()
+    splits = [(packed(rows.where(F.col("fold") != k)).cache(), packed(rows.where(F.col("fold") == k)).cache()) for k in range(1, folds + 1)]
+    found = (family.measure or point_metrics)(family, splits)
+    for r in itertools.chain([rows], *splits):
+        r.unpersist()
+    table = []
+    for i, point in enumerate(family.points):
+        areas = [found.get((k, i), (None,))[0] for k in range(folds)]
+        mean = None if None in areas else sum(areas) / folds
+        table += [(params_text(point), k, area) for k, area in enumerate([mean, *areas])]
+    return train.sparkSession.createDataFrame(table, "params string, fold int, auc double")
 
-def tune_mlp(train, test, features, grid=MLP_QUICK_GRID, max_iter=MLP_QUICK_MAX_ITER, seed=568, variant="scaled") -> TunedModel:
-    """One-hidden-layer network over hidden sizes (Spark's perceptron has no weight decay: decay 0)."""
-    tuned = tune(f"mlp_{variant}", train, test, features, grid_points(grid), _mlp_fit(len(features), max_iter, seed), _mlp_prob)
-    return tuned
 
+# ---- linear models and networks ------------------------------------------------------------
 
-class AveragedNetworks:
-    """Several networks from different seeds whose probabilities are averaged."""
 
-    def __init__(self, models):
-        self.models = models
+def elastic_net(grid: dict = ELASTICNET_GRID) -> Family:
+    """Logistic regression over the mix of ridge (alpha 0) and lasso (alpha 1) and the strength of the penalty."""
 
-    def probability(self, df: DataFrame) -> DataFrame:
-        out = df
-        cols = []
-        for i, m in enumerate(self.models):
-            out = m.setProbabilityCol(f"_p{i}").setPredictionCol(f"_y{i}").setRawPredictionCol(f"_r{i}").transform(out)
-            cols.append(vector_to_array(F.col(f"_p{i}"))[1])
-        mean = sum(cols[1:], cols[0]) / F.lit(float(len(cols)))
-        return out.withColumn("prob", mean)
+    def stages(point, _rows):
+        alpha, penalty = float(point["alpha"]), float(point["lambda"])
+        return [LogisticRegression(elasticNetParam=alpha, regParam=penalty, maxIter=100, tol=TOLERANCE)]
 
+    return Family("elasticnet", grid_points(grid), stages)
 
-def tune_mlp_avg(train, test, features, grid=MLP_QUICK_GRID, repeats=MLP_QUICK_REPEATS, max_iter=MLP_QUICK_MAX_ITER,
-                 seed=568, variant="scaled") -> TunedModel:
-    def fit(params, df):
-        return AveragedNetworks([_mlp_fit(len(features), max_iter, seed + r)(params, df) for r in range(repeats)])
 
-    return tune(f"mlp_avg_{variant}", train, test, features, grid_points(grid), fit, lambda m, df: m.probability(df))
+def network(n_features: int, spatial: bool = False, grid: dict = MLP_GRID, max_iter: int = MLP_MAX_ITER, seed: int = 568) -> Family:
+    """One hidden layer over its size. Spark's perceptron has no weight decay, so decay is 0."""
 
+    def stages(point, _rows):
+        return [MultilayerPerceptronClassifier(layers=[n_features, int(point["hidden"]), 2], maxIter=max_iter, seed=seed)]
 
-# ---- penalised logistic regression ---------------------------------------------------------
+    return Family("mlp_spatial" if spatial else "mlp_scaled", grid_points(grid), stages, spatial=spatial)
 
 
-def tune_elasticnet(train, test, features, grid=ELASTICNET_GRID) -> TunedModel:
-    def fit(params, df):
-        return LogisticRegression(elasticNetParam=float(params["alpha"]), regParam=float(params["lambda"]), maxIter=100).fit(df)
+def coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
+    """Coefficient of each scaled feature, and the intercept, of a tuned logistic regression."""
+    last = model.stages[-1]
+    return [*zip(features, map(float, last.coefficients), strict=True), ("(intercept)", float(last.intercept))]
 
-    def prob(model, df):
-        return model.transform(df).withColumn("prob", positive_probability())
 
-    return tune("elasticnet", train, test, features, grid_points(grid), fit, prob)
+def feature_importance(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float, int]]:
+    """(feature, importance, rank): the share of each scaled feature in the sum of absolute coefficients."""
+    size = {f: abs(c) for f, c in coefficients(model, features)[:-1]}
+    total = sum(size.values()) or 1.0
+    ordered = sorted(size, key=lambda f: (-size[f], f))
+    return [(f, size[f] / total, i + 1) for i, f in enumerate(ordered)]
 
 
 # ---- support vector machines ---------------------------------------------------------------
 
 
-class CalibratedSVM:
-    """A linear SVM on a feature map with Platt-calibrated probabilities.
+def calibrated_svm(cost: float, rows: int) -> list:
+    """A linear classifier on ``mapped`` vectors, and a logistic regression of the label on its margin.
 
-    The calibration is a one-feature logistic regression of the label on the
-    SVM margin, so the probability increases with the decision value.
+    The probability increases with the margin. The mapped features are used as they are: scaling
+    each of them would undo the weights of the kernel.
     """
-
-    def __init__(self, mapper, svm, platt):
-        self.mapper, self.svm, self.platt = mapper, svm, platt
-
-    def probability(self, df: DataFrame) -> DataFrame:
-        margin = self.svm.transform(self.mapper(df)).withColumn("_margin", vector_to_array("rawPrediction")[1])
-        with_m = margin.drop("features").withColumn("features", array_to_vector(F.array("_margin")))
-        return self.platt.transform(with_m.drop("rawPrediction", "prediction", "probability")).withColumn(
-            "prob", positive_probability()
-        )
-
-
-def _svm_fit(mapper_for: Callable[[dict], Callable[[DataFrame], DataFrame]]):
-    """A fit whose penalty is that of the chosen cost for whatever rows it gets.
-
-    The mapped features are used as they are: scaling each of them would undo the kernel's weights.
-    """
-
-    def fit(params, df):
-        mapper = mapper_for(params)
-        mapped = mapper(df)
-        reg = 1.0 / (float(params["cost"]) * max(df.count(), 1))
-        svm = LinearSVC(regParam=reg, maxIter=100, standardization=False).fit(mapped)
-        margins = svm.transform(mapped).select(
-            "label", array_to_vector(F.array(vector_to_array("rawPrediction")[1])).alias("features")
-        )
-        platt = LogisticRegression(regParam=0.0, maxIter=100).fit(margins)
-        return CalibratedSVM(mapper, svm, platt)
-
-    return fit
+    return [
+        LinearSVC(
+            featuresCol="mapped", rawPredictionCol="margins", predictionCol="side",
+            regParam=1.0 / (cost * max(rows, 1)), maxIter=100, standardization=False,
+        ),
+        VectorSlicer(inputCol="margins", outputCol="margin", indices=[1]),
+        LogisticRegression(featuresCol="margin", regParam=0.0, maxIter=100),
+    ]
 
 
 def polynomial_weights(n_features: int, degree: int, scale: float) -> list[float]:
@@ -406,76 +311,144 @@ def polynomial_weights(n_features: int, degree: int, scale: float) -> list[float
     return weights
 
 
-def polynomial_mapper(n_features: int):
+def polynomial_map(n_features: int, degree: int, scale: float) -> list[Transformer]:
     """The exact feature map of the polynomial kernel of degree 1 or 2."""
+    weights = Vectors.dense(polynomial_weights(n_features, degree, scale))
+    return [
+        PolynomialExpansion(degree=degree, inputCol="features", outputCol="terms"),
+        ElementwiseProduct(scalingVec=weights, inputCol="terms", outputCol="mapped"),
+    ]
+
 
-    def mapper_for(params: dict) -> Callable[[DataFrame], DataFrame]:
-        degree = int(params["degree"])
-        expand = PolynomialExpansion(degree=degree, inputCol="features", outputCol="_terms")
-        weigh = ElementwiseProduct(
-            scalingVec=Vectors.dense(polynomial_weights(n_features, degree, float(params["scale"]))),
-            inputCol="_terms", outputCol="features",
-        )
-        return lambda df: weigh.transform(expand.transform(df).drop("features")).drop("_terms")
+def polynomial_svm(n_features: int, grid: dict = SVM_POLY_GRID) -> Family:
+    """Polynomial-kernel classifier; degree 2 has about half the square of the feature count as terms, so few points are fitted at a time."""
 
-    return mapper_for
+    def stages(point, rows):
+        return [*polynomial_map(n_features, int(point["degree"]), float(point["scale"])), *calibrated_svm(float(point["cost"]), rows)]
 
+    return Family("svm_poly", grid_points(grid), stages, parallelism=4)
 
-def tune_svm_poly(train, test, features, grid=SVM_POLY_GRID) -> TunedModel:
-    """Polynomial-kernel classifier; degree 2 has about half the square of the feature count as terms.
 
-    Such rows are wide, so few points are fitted at a time.
+class FourierFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Random Fourier features z(x) = sqrt(2/D) cos(W x + b), whose products approximate exp(-sigma |x - y|^2).
+
+    W and b follow from the seed, so the saved parameters are the whole map.
     """
-    mapper_for = polynomial_mapper(len(features))
-    return tune("svm_poly", train, test, features, grid_points(grid), _svm_fit(mapper_for),
-                lambda m, df: m.probability(df), parallelism=4)
 
+    sigma = Param(Params._dummy(), "sigma", "width of the kernel", TypeConverters.toFloat)
+    dims = Param(Params._dummy(), "dims", "number of features D", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "seed of the random projection", TypeConverters.toInt)
 
-def fourier_mapper(n_features: int, sigma: float, dims: int = 200, seed: int = 568):
-    """Random Fourier features z(x) = sqrt(2/D) cos(W x + b) approximating exp(-sigma |x - y|^2).
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, sigma=1.0, dims=200, seed=568):
+        super().__init__()
+        self._set(**self._input_kwargs)
+        self._setDefault(sigma=1.0, dims=200, seed=568)
 
-    The projection is a fixed D x p matrix (p = feature count) applied per
-    Arrow batch with numpy.
-    """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * sigma), size=(n_features, dims))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
-    scale = math.sqrt(2.0 / dims)
+    def _transform(self, df: DataFrame) -> DataFrame:
+        sigma, dims, seed = (self.getOrDefault(p) for p in (self.sigma, self.dims, self.seed))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def project(x: pd.Series) -> pd.Series:
-        m = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, n_features))
-        z = scale * np.cos(m @ w + b)
-        return pd.Series(list(z))
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def project(x: pd.Series) -> pd.Series:
+            if x.empty:
+                return pd.Series([], dtype=object)
+            m, rng = np.vstack(x.to_numpy()), np.random.default_rng(seed)
+            w = rng.normal(0.0, math.sqrt(2.0 * sigma), size=(m.shape[1], dims))
+            return pd.Series(list(math.sqrt(2.0 / dims) * np.cos(m @ w + rng.uniform(0.0, 2.0 * math.pi, size=dims))))
 
-    def mapper_for(_params):
-        def mapper(df):
-            arr = df.withColumn("_z", project(vector_to_array("features")))
-            return arr.drop("features").withColumn("features", array_to_vector("_z")).drop("_z")
+        return df.withColumn(self.getOutputCol(), array_to_vector(project(vector_to_array(self.getInputCol()))))
 
-        return mapper
 
-    return mapper_for
+def radial_svm(sigma: float, costs: Sequence[float] = SVM_RBF_COSTS) -> Family:
+    """Radial-kernel classifier of a given width over its cost."""
 
+    def stages(point, rows):
+        kernel = FourierFeatures(inputCol="features", outputCol="mapped", sigma=point["sigma"])
+        return [kernel, *calibrated_svm(float(point["cost"]), rows)]
 
-def tune_svm_rbf(train, test, features, sigma: float, costs=SVM_RBF_COSTS) -> TunedModel:
-    mapper_for = fourier_mapper(len(features), sigma)
-    points = [{"sigma": float(sigma), "cost": c} for c in costs]
-    return tune("svm_rbf", train, test, features, points, _svm_fit(mapper_for), lambda m, df: m.probability(df))
+    return Family("svm_rbf", [{"sigma": float(sigma), "cost": c} for c in costs], stages)
 
 
-def feature_importance(tuned: TunedModel) -> list[tuple[str, float, int]]:
-    imp = tuned.model.featureImportances.toArray()
-    total = float(imp.sum())
-    vals = [(f, float(v) / total if total > 0 else 0.0) for f, v in zip(tuned.features, imp)]
-    ordered = sorted(vals, key=lambda t: (-t[1], t[0]))
-    return [(f, v, i + 1) for i, (f, v) in enumerate(ordered)]
+# ---- boosted trees -------------------------------------------------------------------------
+
+TREES_PER_PASS = 25
+
+
+def truncated_margins(model, df: DataFrame, rounds: Sequence[int], trees_per_pass: int = TREES_PER_PASS) -> DataFrame:
+    """Boosting margin of the first k trees for each k in ``rounds``, as columns m_<k>.
+
+    Trees are applied ``trees_per_pass`` at a time onto a running margin; after
+    each pass the rows are checkpointed, so the plan never holds hundreds of
+    chained tree projections (whose analysis time grows with the square of
+    their number).
+    """
+    checkpoint_root(df.sparkSession)
+    wanted = sorted({int(k) for k in rounds})
+    trees, weights = model.trees, model.treeWeights
+    scored = df.select(*ROW_ID, "label", "features", F.lit(0.0).alias("_m"))
+    kept: list[int] = []
+    for start in range(0, len(trees), trees_per_pass):
+        names = []
+        for t in range(start, min(start + trees_per_pass, len(trees))):
+            name = f"_t{t}"
+            scored = trees[t].copy().setFeaturesCol("features").setPredictionCol(name).transform(scored)
+            names.append(name)
+        running = F.col("_m")
+        marks = []
+        for t, name in enumerate(names, start=start + 1):
+            running = running + F.col(name) * F.lit(float(weights[t - 1]))
+            if t in wanted:
+                marks.append(running.alias(f"m_{t}"))
+        scored = scored.select(*ROW_ID, "label", "features", *[f"m_{k}" for k in kept], *marks, running.alias("_m"))
+        kept += [t for t in range(start + 1, start + len(names) + 1) if t in wanted]
+        scored = scored.checkpoint(eager=True)
+    return scored.select(*ROW_ID, "label", *[F.col(f"m_{k}") if k in kept else F.col("_m").alias(f"m_{k}") for k in wanted])
 
 
-def tuning_rows(tuned: TunedModel) -> list[tuple]:
-    best_text = params_text(tuned.best)
-    return [(tuned.name, p, a, s, sp, p == best_text) for p, a, s, sp in tuned.results]
+def boosted_trees(grid: dict = GBT_GRID, seed: int = 568) -> Family:
+    """Boosted trees over rounds, learning rate and depth.
 
+    The boosting sum is additive in its trees, so one fit of the most rounds measures all
+    smaller round counts of the same rate and depth.
+    """
 
-def describe(tuned: TunedModel) -> str:
-    return json.dumps({"model": tuned.name, "best": tuned.best, "features": tuned.features})
+    def stages(point, _rows):
+        return [
+            GBTClassifier(
+                maxIter=int(point["rounds"]), stepSize=float(point["learning_rate"]), maxDepth=int(point["depth"]),
+                subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
+            )
+        ]
+
+    def measure(family, splits):
+        rounds = sorted(set(grid["rounds"]))
+        shapes = list(itertools.product(range(len(splits)), grid["learning_rate"], grid["depth"]))
+
+        def run(job):
+            split, rate, depth = job
+            fit_rows, check_rows = splits[split]
+            model = fitted(family, {"rounds": rounds[-1], "learning_rate": rate, "depth": depth}, fit_rows, 0).stages[0]
+            margins = truncated_margins(model, check_rows, rounds)
+            each = F.explode(F.array(*(F.struct(F.lit(k).alias("rounds"), F.col(f"m_{k}").alias("m")) for k in rounds)))
+            scores = margins.select("label", each.alias("r")).select("label", "r.rounds", (1 / (1 + F.exp(-2 * F.col("r.m")))).alias("prob"))
+            for m in holdout_metrics(scores, ["rounds"]).collect():
+                place = family.points.index({"rounds": m["rounds"], "learning_rate": rate, "depth": depth})
+                yield (split, place), (m["auc"], m["sens"], m["spec"])
+
+        with ThreadPoolExecutor(max_workers=family.parallelism) as pool:
+            return dict(itertools.chain.from_iterable(pool.map(lambda job: list(run(job)), shapes)))
+
+    return Family("gbt", grid_points(grid), stages, parallelism=4, measure=measure)
+
+
+def family(name: str, n_features: int, width: float | None = None, seed: int = 568) -> Family:
+    """The family ``name`` with its whole grid; ``width`` is that of the radial kernel."""
+    makers = {
+        "elasticnet": elastic_net,
+        "svm_poly": lambda: polynomial_svm(n_features),
+        "svm_rbf": lambda: radial_svm(width),
+        "mlp_scaled": lambda: network(n_features, seed=seed),
+        "mlp_spatial": lambda: network(n_features, spatial=True, seed=seed),
+        "gbt": lambda: boosted_trees(seed=seed),
+    }
+    return makers[name]()

@@ -21,7 +21,8 @@ from basketry.operators.ordering import global_row_number
 def periods(cutoff: str) -> tuple[str, str, str]:
     """(start of the earlier year, cut-off, end of the later year) as ISO dates."""
     c = dt.date.fromisoformat(cutoff)
-    return c.replace(year=c.year - 1).isoformat(), cutoff, c.replace(year=c.year + 1).isoformat()
+    day = min(c.day, 28) if c.month == 2 else c.day  # 29 February has no counterpart in the years around it
+    return dt.date(c.year - 1, c.month, day).isoformat(), cutoff, dt.date(c.year + 1, c.month, day).isoformat()
 
 
 def _between(c: str, lo: str, hi: str):

@@ -2,217 +2,148 @@
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import order_hash
 from basketry.operators import baselines as bl
 from basketry.operators import evaluation as ev
 from basketry.operators import ml
 from basketry.operators import modelling as mdl
 from basketry.operators import sampling as smp
-from basketry.operators.ordering import global_row_number
-from basketry.plans.workspace import DEFAULT_CUTOFF, DEFAULT_SEED, workspace
+from basketry.plans.workspace import DEFAULT_CUTOFF, DEFAULT_SEED, Workspace, workspace
 from basketry.session import stage_folder
-from basketry.sources.sinks import latest_version, new_version, read_latest, write_version
+from basketry.sources.runs import StoredRun
+from basketry.sources.sinks import new_version, write_csv
 
-MODELS = (
-    "gbt", "gbt_weighted", "mlp_scaled", "mlp_spatial", "mlp_avg_scaled", "mlp_avg_spatial",
-    "elasticnet", "svm_poly", "svm_rbf",
-)
+#: Models whose whole grids are tuned on one machine; the first one serves the evaluation and the offers.
+MODELS = ("elasticnet", "svm_poly", "svm_rbf")
 BASELINES = ("popular", "random", "ubcf")
 
 
-def _predictions(spark, folder, name) -> DataFrame:
-    return workspace(spark, folder).tuned(name).predictions
-
-
-def model_gbt(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted-tree purchase classifier: test-row probabilities and classes."""
+def model_elasticnet(spark: SparkSession, folder: str) -> DataFrame:
+    """Penalised logistic regression tuned over mixing and penalty; its coefficients are stored beside the model."""
     ws = workspace(spark, folder)
-    tuned = ws.tuned("gbt")
-    save_gbt(spark, ws, tuned)
+    tuned = ws.tuned("elasticnet")
+    rows = ml.coefficients(tuned.model, _features(ws))
+    ws.run().table("coefficients/elasticnet", lambda: spark.createDataFrame(rows, "feature string, coefficient double").coalesce(1))
     return tuned.predictions
 
 
-def model_gbt_weighted(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted trees with positives weighted by the negative-to-positive ratio."""
-    return _predictions(spark, folder, "gbt_weighted")
-
-
-def model_mlp(spark: SparkSession, folder: str) -> DataFrame:
-    """One-hidden-layer networks on scaled and on spatial-sign rows."""
-    return _with_variants(spark, folder, "mlp")
-
-
-def model_mlp_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed-averaged networks on scaled and on spatial-sign rows."""
-    return _with_variants(spark, folder, "mlp_avg")
-
-
-def _with_variants(spark, folder, prefix) -> DataFrame:
-    parts = [
-        _predictions(spark, folder, f"{prefix}_{v}").select("key", "product_id", F.lit(v).alias("variant"), "target", "prob", "pred")
-        for v in ("scaled", "spatial")
-    ]
-    return parts[0].unionByName(parts[1])
-
-
-def model_elasticnet(spark: SparkSession, folder: str) -> DataFrame:
-    """Penalised logistic regression tuned over mixing and penalty."""
-    return _predictions(spark, folder, "elasticnet")
-
-
 def model_svm_poly(spark: SparkSession, folder: str) -> DataFrame:
     """Polynomial-feature support vector classifier with calibrated probabilities."""
-    return _predictions(spark, folder, "svm_poly")
+    return workspace(spark, folder).tuned("svm_poly").predictions
 
 
 def model_svm_rbf(spark: SparkSession, folder: str) -> DataFrame:
     """Radial-kernel support vector classifier (random Fourier features), calibrated."""
-    return _predictions(spark, folder, "svm_rbf")
+    return workspace(spark, folder).tuned("svm_rbf").predictions
 
 
-def tuning_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Every model's grid points with hold-out AUC, sensitivity, specificity and the chosen point."""
-    ws = workspace(spark, folder)
-    rows = [r for name in MODELS for r in ml.tuning_rows(ws.tuned(name))]
-    return spark.createDataFrame(rows, "model string, params string, auc double, sens double, spec double, best boolean")
+def _features(ws: Workspace) -> list[str]:
+    train, _, features = ws.aligned()
+    return mdl.numeric_columns(train, features)
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Importance of each feature in the tuned boosted-tree model."""
-    rows = ml.feature_importance(workspace(spark, folder).tuned("gbt"))
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+def tuning_results(spark: SparkSession, folder: str, models=MODELS) -> DataFrame:
+    """Every grid point of every model with hold-out AUC, sensitivity and specificity; the chosen ones are marked."""
+    tables = [workspace(spark, folder).tuned(name).tuning.drop("place") for name in models]
+    return reduce(DataFrame.unionByName, tables)
 
 
-def cv_results(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
-    """Five-fold cross-validated AUC of each boosted-tree grid point on the training rows."""
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each feature in the elastic net: absolute coefficients of the scaled features."""
     ws = workspace(spark, folder)
-    train, _, numeric = ws.scaled()
-    numbered = global_row_number(
-        train, [order_hash(ws.seed, "key", "product_id"), F.col("key"), F.col("product_id")], name="pos"
-    )
-    with_fold = numbered.withColumn("fold", ((F.col("pos") - 1) % folds + 1).cast("int")).drop("pos").cache()
-    rows = []
-    points = ml.grid_points(ml.GBT_QUICK_GRID)
-    for k in range(1, folds + 1):
-        part = with_fold.withColumn("is_fit", F.col("fold") != k)
-        tuned_rows = ml.tune_gbt(part, None, numeric, seed=ws.seed).results
-        by_text = {p: a for p, a, _, _ in tuned_rows}
-        rows += [(ml.params_text(p), k, by_text.get(ml.params_text(p))) for p in points]
-    with_fold.unpersist()
-    means = {}
-    for p, k, a in rows:
-        means.setdefault(p, []).append(a)
-    rows += [(p, 0, sum(v) / len(v) if all(x is not None for x in v) else None) for p, v in means.items()]
-    return spark.createDataFrame(rows, "params string, fold int, auc double")
-
-
-# ---- persistence ---------------------------------------------------------------------------
+    rows = ml.feature_importance(ws.tuned("elasticnet").model, _features(ws))
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def save_gbt(spark: SparkSession, ws, tuned: ml.TunedModel) -> str:
-    """Write the tuned boosted-tree model and its feature list once per workspace."""
-    if "path" not in tuned.extra:
-        path = stage_folder(spark, f"models/gbt-{new_version()}")
-        tuned.model.write().save(f"{path}/model")
-        spark.createDataFrame([(ml.describe(tuned),)], "spec string").write.text(f"{path}/spec")
-        tuned.extra["path"] = path
-    return tuned.extra["path"]
+def cv_results(spark: SparkSession, folder: str, name: str = "svm_rbf", folds: int = 5) -> DataFrame:
+    """Cross-validated AUC of every grid point of one model on the training rows."""
+    ws = workspace(spark, folder)
+    return ml.cross_validated(ws.family(name), ws.aligned()[0], _features(ws), folds, ws.seed)
 
 
-def load_gbt(spark: SparkSession, path: str) -> tuple[GBTClassificationModel, list[str]]:
-    spec = json.loads(spark.read.text(f"{path}/spec").first()["value"])
-    return GBTClassificationModel.load(f"{path}/model"), spec["features"]
+def _loaded(spark: SparkSession, ws: Workspace, name: str) -> PipelineModel:
+    """The stored model ``name``, read by a new session."""
+    return PipelineModel.read().session(spark.newSession()).load(ws.run().path(f"models/{name}"))
 
 
-def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the tuned boosted-tree model, load it in a new session and score the test rows again."""
+def model_roundtrip(spark: SparkSession, folder: str, name: str = "elasticnet") -> DataFrame:
+    """Load a stored model in a new session and score the test rows again."""
     ws = workspace(spark, folder)
-    tuned = ws.tuned("gbt")
-    path = save_gbt(spark, ws, tuned)
-    fresh = spark.newSession()
-    model, features = load_gbt(fresh, path)
-    _, test, _ = ws.scaled()
-    rows = ml.labelled(test, features)
-    loaded = model.transform(rows).select("key", "product_id", ml.positive_probability().alias("prob_loaded"))
-    saved = tuned.predictions.select("key", "product_id", F.col("prob").alias("prob_saved"))
-    both = saved.join(loaded, ["key", "product_id"])
+    tuned = ws.tuned(name)
+    model = _loaded(spark, ws, name)
+    loaded = ml.predictions(model, ws.aligned()[1]).select("key", "product_id", F.col("prob").alias("prob_loaded"))
+    both = tuned.predictions.withColumnRenamed("prob", "prob_saved").join(loaded, ["key", "product_id"])
     return both.select("key", "product_id", "prob_saved", "prob_loaded", F.abs(F.col("prob_saved") - F.col("prob_loaded")).alias("diff"))
 
 
-def score_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Score active customers against candidate products with the saved boosted-tree model."""
+def score_customers(spark: SparkSession, folder: str, scoring_date: str | None = None) -> DataFrame:
+    """Rank products that each active customer may buy next, with the stored elastic net; the offers are stored as a table.
+
+    Customers bought in the year before the scoring date (by default the cut-off). Offered
+    are popular and new products that they did not buy in that year.
+    """
     ws = workspace(spark, folder)
-    tuned = ws.tuned("gbt")
-    model, features = load_gbt(spark, save_gbt(spark, ws, tuned))
-    start, cut, _ = smp.periods(ws.cutoff)
+    model = ws.tuned("elasticnet").model
+    start, cut, _ = smp.periods(scoring_date or ws.cutoff)
     recent = ws.kept_lines().where((F.col("order_date") >= F.lit(start).cast("date")) & (F.col("order_date") < F.lit(cut).cast("date")))
-    customers = recent.select("customer_id").distinct()
-    top = [r["product_id"] for r in ws.top_products().select("product_id").collect()]
-    new = [
-        r["product_id"]
-        for r in smp.new_product_ids(ws.raw.new_products).join(ws.raw.products.select("product_id"), "product_id", "left_semi").collect()
-    ]
-    candidates = sorted(set(top) | set(new))
-    rows = customers.select("customer_id", F.explode(F.array(*[F.lit(c) for c in candidates])).alias("product_id"))
-    rows = rows.join(recent.select("customer_id", "product_id").distinct(), ["customer_id", "product_id"], "left_anti")
-    target = rows.select(
-        F.concat(F.col("customer_id"), F.lit("|")).alias("key"), "customer_id", F.lit("").alias("order_no"), "product_id",
-        F.lit(False).alias("is_later"), F.lit(0).alias("target"),
+    bought = recent.select("customer_id", "product_id").distinct()
+    new = smp.new_product_ids(ws.raw.new_products).join(ws.raw.products.select("product_id"), "product_id", "left_semi")
+    candidates = ws.top_products().select("product_id").union(new.select("product_id")).distinct()
+    offered = F.array(*(F.lit(r["product_id"]) for r in candidates.orderBy("product_id").collect()))
+    rows = bought.select("customer_id").distinct().select("customer_id", F.explode(offered).alias("product_id"))
+    target = rows.join(bought, ["customer_id", "product_id"], "left_anti").select(
+        F.concat("customer_id", F.lit("|")).alias("key"), "customer_id", "product_id", F.lit(False).alias("is_later"), F.lit(0).alias("target")
     )
     cf = mdl.cf_features(target, ws.scores(), ws.item_long())
     table = mdl.model_table(cf, cf.select("key", "product_id", F.lit("score").alias("role")), ws.item_features(), ws.customer_features())
-    train, _, _ = ws.aligned()
-    numeric = ws.scaled()[2]
-    stats = mdl.scaling_stats(train, numeric)
-    aligned = table.select("key", "product_id", "customer_id", *[F.col(c) if c in table.columns else F.lit(0).alias(c) for c in numeric])
-    scored = model.transform(ml.with_vector(mdl.scale(aligned, stats), features))
-    probs = scored.select("customer_id", "product_id", ml.positive_probability().alias("prob"))
-    w = Window.partitionBy("customer_id").orderBy(F.desc("prob"), F.asc("product_id"))
-    return probs.withColumn("rank", F.row_number().over(w).cast("int"))
+    missing = {c: F.lit(0) for c in _features(ws) if c not in table.columns}
+    scored = model.transform(table.withColumns(missing) if missing else table)
+    best = Window.partitionBy("customer_id").orderBy(F.desc("prob"), "product_id")
+    offers = scored.select("customer_id", "product_id", ml.positive_probability().alias("prob")).withColumn("rank", F.row_number().over(best))
+    return ws.run().table(f"offers/{cut}", lambda: offers)
 
 
-# ---- evaluation on the boosted-tree test predictions -----------------------------------------
+# ---- evaluation on the test predictions of the elastic net -----------------------------------
 
 
-def _gbt_scored(spark, folder) -> DataFrame:
-    p = model_gbt(spark, folder)
+def _scored(spark, folder) -> DataFrame:
+    p = workspace(spark, folder).tuned("elasticnet").predictions
     return p.select(F.col("target").alias("obs"), F.col("prob").alias("score"), "prob", "pred")
 
 
 def auc(spark: SparkSession, folder: str) -> DataFrame:
-    """AUC of the boosted-tree test probabilities."""
-    return ev.auc(_gbt_scored(spark, folder))
+    """AUC of the test probabilities."""
+    return ev.auc(_scored(spark, folder))
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC points of the boosted-tree test probabilities."""
-    return ev.roc_curve(_gbt_scored(spark, folder))
+    """ROC points of the test probabilities."""
+    return ev.roc_curve(_scored(spark, folder))
 
 
 def auc_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One-line report of the boosted-tree test probabilities."""
-    return ev.auc_report(_gbt_scored(spark, folder))
+    """One-line report of the test probabilities."""
+    return ev.auc_report(_scored(spark, folder))
 
 
 def auc_ci(spark: SparkSession, folder: str) -> DataFrame:
-    """AUC with DeLong 95 % interval of the boosted-tree test probabilities."""
-    return ev.auc_ci(_gbt_scored(spark, folder))
+    """AUC with DeLong 95 % interval of the test probabilities."""
+    return ev.auc_ci(_scored(spark, folder))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Confusion statistics of the boosted-tree test classes."""
-    return ev.confusion_matrix(_gbt_scored(spark, folder), "obs", "pred")
+    """Confusion statistics of the test classes."""
+    return ev.confusion_matrix(_scored(spark, folder), "obs", "pred")
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted-tree test probabilities in 20 bins per outcome."""
-    return ev.score_histogram(_gbt_scored(spark, folder), "obs", "prob")
+    """Test probabilities in 20 bins per outcome."""
+    return ev.score_histogram(_scored(spark, folder), "obs", "prob")
 
 
 # ---- baselines -------------------------------------------------------------------------------
@@ -243,29 +174,57 @@ def baseline_ubcf(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The three baseline ratings on every test row, missing ones as 0."""
-    history, test = _history_and_test(spark, folder)
-    seed = workspace(spark, folder).seed
+    ws = workspace(spark, folder)
+    train, test, _ = ws.aligned()
+    return _ratings(train, test, ws.seed)
+
+
+def _ratings(train: DataFrame, test: DataFrame, seed: int) -> DataFrame:
+    history = bl.training_history(train)
     return bl.baseline_scores(
         test, bl.baseline_popular(history, test), bl.baseline_random(test, seed), bl.baseline_ubcf(history, test)
     )
 
 
+def joined_predictions(test: DataFrame, orders: DataFrame, predicted: dict[str, DataFrame], ratings: DataFrame) -> DataFrame:
+    """Every test row with its order, outcome, and the probability and class of each model, then the baseline ratings."""
+    row = ["key", "product_id"]
+    out = test.select("key", "customer_id", "product_id", F.col("target").alias("obs")).withColumn("label", ev.outcome_label("obs"))
+    out = out.join(orders.select(*row, "order_no"), row, "left")
+    for name, table in predicted.items():
+        out = out.join(table.select(*row, F.col("prob").alias(f"prob_{name}"), F.col("pred").alias(f"pred_{name}")), row, "left")
+    out = out.join(ratings.drop("customer_id"), row, "left")
+    first = ["key", "customer_id", "order_no", "product_id", "obs", "label"]
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
 def validation_table(spark: SparkSession, folder: str, models=MODELS) -> DataFrame:
-    """Every test row with its outcome and each model's and baseline's probability and class."""
+    """Every test row with its outcome and each model's and baseline's probability and class, as a stored table."""
+    ws = workspace(spark, folder)
+
+    def build() -> DataFrame:
+        predicted = {name: ws.tuned(name).predictions for name in models}
+        return joined_predictions(ws.aligned()[1], ws.target(), predicted, baseline_scores(spark, folder))
+
+    return ws.run().table(f"validation/{'-'.join(models)}", build)
+
+
+def release_models(spark: SparkSession, folder: str, models=MODELS) -> DataFrame:
+    """Load every stored model, compare it with the one that was tuned, and write the validation table as CSV from the loaded ones."""
     ws = workspace(spark, folder)
-    target = ws.target().select("key", "product_id", "order_no")
     _, test, _ = ws.aligned()
-    out = test.select("key", "customer_id", "product_id", F.col("target").alias("obs")).join(target, ["key", "product_id"], "left")
-    out = out.withColumn("label", ev.outcome_label("obs"))
+    rows, loaded = [], {}
     for name in models:
-        p = ws.tuned(name).predictions.select(
-            "key", "product_id", F.col("prob").alias(f"prob_{name}"), F.col("pred").alias(f"pred_{name}")
-        )
-        out = out.join(p, ["key", "product_id"], "left")
-    base = baseline_scores(spark, folder).drop("customer_id")
-    out = out.join(base, ["key", "product_id"], "left")
-    first = ["key", "customer_id", "order_no", "product_id", "obs", "label"]
-    return out.select(*first, *[c for c in out.columns if c not in first])
+        tuned = ws.tuned(name)
+        again = ml.predictions(_loaded(spark, ws, name), test)
+        loaded[name] = ws.run().table(f"released/{name}", lambda again=again: again)
+        both = tuned.predictions.join(loaded[name].select("key", "product_id", F.col("prob").alias("again")), ["key", "product_id"])
+        n, diff = both.agg(F.count("*"), F.max(F.abs(F.col("prob") - F.col("again")))).first()
+        area = ev.auc(loaded[name].select(F.col("target").alias("obs"), F.col("prob").alias("score"))).first()["auc"]
+        rows.append((name, tuned.tuning.where("best").first()["params"], n, area, diff))
+    table = joined_predictions(test, ws.target(), loaded, baseline_scores(spark, folder))
+    ws.run().stage("validation_csv", lambda version: write_csv(table, f"{ws.run().folder}/validation_csv", version))
+    return spark.createDataFrame(rows, "model string, params string, test_rows bigint, auc double, max_diff double")
 
 
 def run_propensity_end_to_end(
@@ -277,44 +236,34 @@ def run_propensity_end_to_end(
     models=MODELS,
 ) -> DataFrame:
     """Whole project run: cleaning, features, similarity, modelling data, models, baselines
-    and the validation table, each stage written below ``output_folder``.
+    and the validation table, each stage stored below ``output_folder``.
 
-    A stage whose table is already complete below ``output_folder`` is read back
-    instead of recomputed, so a stopped run restarts from the last written stage.
-    Returns one row per scorer with the test row count and the AUC of its score.
+    A finished stage is read and not built again, so a job that was stopped goes on with the
+    stage that it was at, in a new session too. Returns one row per model and baseline with
+    the number of test rows and the AUC of its score.
     """
     from basketry.plans import clean, similarity
 
-    out = output_folder.rstrip("/")
-    ws = workspace(spark, input_folder, cutoff, seed)
-
-    def stage(name: str, build, partition_by=()):
-        path = f"{out}/{name}"
-        if latest_version(spark, path) is None:
-            write_version(build(), path, new_version(), partition_by)
-        return read_latest(spark, path)
-
-    if latest_version(spark, f"{out}/base/lines") is None:
-        clean.run_prepare_base_tables(spark, input_folder, f"{out}/base")
-    stage("item_features", ws.item_features)
-    stage("customer_features", ws.customer_features)
-    if latest_version(spark, f"{out}/similarity/scores") is None:
-        similarity.run_similarity_build(spark, input_folder, f"{out}/similarity", cutoff)
-    stage("target", ws.target)
-    stage("training", lambda: ws.aligned()[0])
-    test = stage("test", lambda: ws.aligned()[1])
-    for name in models:
-        stage(f"predictions_{name}", lambda n=name: ws.tuned(n).predictions)
-    validation = stage("validation", lambda: validation_table(spark, input_folder, models))
-    n_test = test.count()
+    run, ws = StoredRun(spark, output_folder), workspace(spark, input_folder, cutoff, seed)
+    run.stage("base", lambda version: clean.run_prepare_base_tables(spark, input_folder, f"{run.folder}/base/version={version}"))
+    run.table("item_features", ws.item_features)
+    run.table("customer_features", ws.customer_features)
+    run.stage("similarity", lambda v: similarity.run_similarity_build(spark, input_folder, f"{run.folder}/similarity/version={v}", cutoff))
+    target = run.table("target", ws.target)
+    train, test = run.table("training", lambda: ws.aligned()[0]), run.table("test", lambda: ws.aligned()[1])
+    features = mdl.numeric_columns(train)
+    width = run.table("kernel_width", ws.kernel_width).first()["sigma_low"]
+    families = {name: ml.family(name, len(features), width, seed) for name in models}
+    predicted = {name: ml.tuned(run, family, train, test, features).predictions for name, family in families.items()}
+    validation = run.table("validation", lambda: joined_predictions(test, target, predicted, _ratings(train, test, seed)))
     rows = []
     for name in (*models, *BASELINES):
-        col = f"prob_{name}" if name in models else f"pred_{name}"
-        a = ev.auc(validation.select(F.col("obs"), F.col(col).alias("score"))).first()["auc"]
-        rows.append((name, n_test, a))
+        score = F.col(f"prob_{name}" if name in models else f"pred_{name}")
+        area = ev.auc(validation.select("obs", score.alias("score"))).first()["auc"]
+        rows.append((name, validation.count(), area))
     return spark.createDataFrame(rows, "model string, test_rows bigint, auc double")
 
 
 def propensity_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole project over ``folder``, writing below the session's checkpoint folder."""
+    """The whole project over ``folder``, stored below the session's checkpoint folder."""
     return run_propensity_end_to_end(spark, folder, stage_folder(spark, f"end_to_end-{new_version()}"))

@@ -20,8 +20,10 @@ from basketry.operators import features as feat
 from basketry.operators import ml
 from basketry.operators import modelling as mdl
 from basketry.operators import sampling as smp
-from basketry.session import checkpoint_root
+from basketry.session import checkpoint_root, stage_folder
 from basketry.sources.raw import RawTables
+from basketry.sources.runs import StoredRun
+from basketry.sources.sinks import new_version
 
 DEFAULT_CUTOFF = "2015-01-01"
 DEFAULT_SEED = 568
@@ -210,30 +212,22 @@ class Workspace:
         return mdl.kernel_width(train, numeric, seed=self.seed)
 
     # ---- models ---------------------------------------------------------------
+    @stage(checkpoint=False)
+    def run(self) -> StoredRun:
+        """Where this workspace stores its models and what they predict."""
+        return StoredRun(self.spark, stage_folder(self.spark, f"models-{new_version()}"))
+
+    def family(self, name: str) -> ml.Family:
+        """The classifier family ``name`` with its whole grid."""
+        train, _, features = self.aligned()
+        width = self.kernel_width().first()["sigma_low"] if name == "svm_rbf" else None
+        return ml.family(name, len(mdl.numeric_columns(train, features)), width, self.seed)
+
     @stage(checkpoint=False)
     def tuned(self, name: str) -> ml.TunedModel:
-        """Tune, refit and score one model; its test predictions are checkpointed."""
-        train, test, numeric = self.scaled()
-        s_train, s_test, _ = self.spatial() if name.endswith("_spatial") else (train, test, numeric)
-        if name == "gbt":
-            t = ml.tune_gbt(train, test, numeric, seed=self.seed)
-        elif name == "gbt_weighted":
-            t = ml.tune_gbt(train, test, numeric, weighted=True, seed=self.seed)
-        elif name in ("mlp_scaled", "mlp_spatial"):
-            t = ml.tune_mlp(s_train, s_test, numeric, seed=self.seed, variant=name.split("_")[1])
-        elif name in ("mlp_avg_scaled", "mlp_avg_spatial"):
-            t = ml.tune_mlp_avg(s_train, s_test, numeric, seed=self.seed, variant=name.split("_")[2])
-        elif name == "elasticnet":
-            t = ml.tune_elasticnet(train, test, numeric)
-        elif name == "svm_poly":
-            t = ml.tune_svm_poly(train, test, numeric)
-        elif name == "svm_rbf":
-            sigma = self.kernel_width().first()["sigma_low"]
-            t = ml.tune_svm_rbf(train, test, numeric, sigma)
-        else:
-            raise ValueError(f"unknown model {name}")
-        t.predictions = t.predictions.checkpoint(eager=True)
-        return t
+        """Tune, refit and score one model."""
+        train, test, features = self.aligned()
+        return ml.tuned(self.run(), self.family(name), train, test, mdl.numeric_columns(train, features))
 
 
 def workspace(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED) -> Workspace:
