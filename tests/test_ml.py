@@ -1,16 +1,21 @@
-"""Boosted-tree margins, cut-offs and hold-out rates against brute force."""
+"""Models, their tuning and what is stored of them, on small rows made up for these tests."""
 
 import math
 import random
 from fractions import Fraction
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from basketry.operators import evaluation as ev
 from basketry.operators import ml
+from basketry.session import stage_folder
+from basketry.sources.runs import StoredRun
 
 
 def _rows(spark):
@@ -22,7 +27,7 @@ def _rows(spark):
     # Two repeated rows with opposite labels, so no tree fits the data exactly.
     data += [("k60", "p0", 1, 0.0, 0.0, 0.0), ("k61", "p0", 0, 0.0, 0.0, 0.0)]
     df = spark.createDataFrame(data, "key string, product_id string, target int, x1 double, x2 double, x3 double")
-    return ml.labelled(df, ["x1", "x2", "x3"])
+    return ml.labelled(df, [VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features")])
 
 
 def test_truncated_margins_match_tree_sums(spark):
@@ -66,21 +71,81 @@ def test_polynomial_terms_multiply_to_the_kernel(spark):
     rows = spark.createDataFrame([(0, Vectors.dense(x)), (1, Vectors.dense(y))], ["i", "features"])
     dot = sum(a * b for a, b in zip(x, y))
     for degree in (1, 2):
-        mapped = ml.polynomial_mapper(3)({"degree": degree, "scale": scale})(rows).orderBy("i").collect()
-        assert math.isclose(mapped[0].features.dot(mapped[1].features) + 1, (scale * dot + 1) ** degree)
-
-
-def test_tuning_measures_every_point_and_predicts_every_row(spark):
-    rows = [(f"k{i}", "p", int(i % 10 > 4), i % 3 != 0, float(i % 10), float(i % 7)) for i in range(90)]
-    table = spark.createDataFrame(rows, "key string, product_id string, target int, is_fit boolean, a double, b double")
-    grid = {"alpha": [0.0, 1.0], "lambda": [0.01, 0.1]}
-    tuned = ml.tune_elasticnet(table, table, ["a", "b"], grid)
-    assert [r[0] for r in tuned.results] == [ml.params_text(p) for p in ml.grid_points(grid)]
-    assert all(auc == 1.0 for _, auc, _, _ in tuned.results)
-    assert tuned.best == {"alpha": 0.0, "lambda": 0.01}
-    assert tuned.predictions.where("target = pred").count() == 90
-    svm = ml.tune_svm_poly(table, table, ["a", "b"], {"degree": [1, 2], "scale": [0.01], "cost": [0.25]})
-    assert len(svm.results) == 2 and svm.predictions.where("prob between 0 and 1").count() == 90
+        mapped = PipelineModel(ml.polynomial_map(3, degree, scale)).transform(rows).orderBy("i").collect()
+        assert math.isclose(mapped[0].mapped.dot(mapped[1].mapped) + 1, (scale * dot + 1) ** degree)
+
+
+FAMILIES = {
+    "elasticnet": lambda: ml.elastic_net({"alpha": [0.0, 1.0], "lambda": [0.01, 0.1]}),
+    "svm_poly": lambda: ml.polynomial_svm(3, {"degree": [1, 2], "scale": [0.1], "cost": [0.25]}),
+    "svm_rbf": lambda: ml.radial_svm(0.2, [0.5, 2.0]),
+    "mlp_spatial": lambda: ml.network(3, True, {"hidden": [2, 3], "decay": [0.0]}, max_iter=50),
+    "gbt": lambda: ml.boosted_trees({"rounds": [2, 4], "learning_rate": [0.4], "depth": [2]}),
+}
+
+
+def _table(spark, n=120):
+    """Two telling columns, one of them with nulls, and a constant one; scales differ."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(n):
+        a, b = rng.gauss(5, 20), rng.gauss(0, 0.1)
+        rows.append((f"k{i}", "p", int(a / 20 + b * 10 + rng.gauss(0, 0.4) > 0.3), i % 3 != 0, a, None if i % 17 == 0 else b, 7))
+    return spark.createDataFrame(rows, "key string, product_id string, target int, is_fit boolean, a double, b double, c int")
+
+
+@pytest.mark.parametrize("name", FAMILIES)
+def test_a_stored_model_scores_rows_as_the_tuned_one(spark, name):
+    table, family = _table(spark), FAMILIES[name]()
+    run = StoredRun(spark, stage_folder(spark, f"test-{name}"))
+    tuned = ml.tuned(run, family, table, table, ["a", "b", "c"])
+    points = tuned.tuning.orderBy("place").collect()
+    assert [p.params for p in points] == [ml.params_text(p) for p in family.points]
+    best = max(points, key=lambda p: (p.auc, -p.place))
+    assert [p.place for p in points if p.best] == [best.place] and best.auc > 0.8
+    saved = {r.key: r.prob for r in tuned.predictions.collect()}
+    model = PipelineModel.read().session(spark.newSession()).load(run.path(f"models/{name}"))
+    again = {r.key: r.prob for r in ml.predictions(model, table).collect()}
+    assert len(saved) == 120 and saved.keys() == again.keys()
+    assert all(abs(saved[k] - again[k]) <= 1e-12 and 0 <= saved[k] <= 1 for k in saved)
+
+
+def test_one_fold_of_a_cross_validation_by_hand(spark):
+    table, features = _table(spark), ["a", "b", "c"]
+    family = FAMILIES["elasticnet"]()
+    got = {(r.params, r.fold): r.auc for r in ml.cross_validated(family, table, features, folds=5, seed=3).collect()}
+    texts = [ml.params_text(p) for p in family.points]
+    assert got.keys() == {(p, k) for p in texts for k in range(6)}
+    assert all(math.isclose(got[p, 0], sum(got[p, k] for k in range(1, 6)) / 5) for p in texts)
+
+    rows = ml.with_folds(ml.labelled(table, ml.scaling(table, features)), 5, 3)
+    assert sorted(r["count"] for r in rows.groupBy("fold").count().collect()) == [24] * 5
+    model = ml.LogisticRegression(elasticNetParam=1.0, regParam=0.1).fit(rows.where("fold != 2"))
+    scored = model.transform(rows.where("fold = 2")).select("label", ml.positive_probability().alias("p")).collect()
+    pairs = [(a.p > b.p) + (a.p == b.p) / 2 for a in scored for b in scored if a.label > b.label]
+    assert math.isclose(got["alpha=1;lambda=0.1", 2], sum(pairs) / len(pairs), abs_tol=0.02)
+
+
+def test_a_stopped_run_goes_on_with_the_stage_it_was_at(spark):
+    folder, built = stage_folder(spark, "test-stopped"), []
+
+    def job(run, stop=False):
+        def build(name, rows):
+            built.append(name)
+            return spark.range(rows)
+
+        first = run.table("first", lambda: build("first", 3))
+        second = run.table("deep/second", lambda: build("second", 5 // (not stop)))
+        return first.count(), second.count()
+
+    with pytest.raises(ZeroDivisionError):
+        job(StoredRun(spark, folder), stop=True)
+    # What a stage had written when it was stopped has no mark and is left alone.
+    spark.range(9).write.parquet(f"{folder}/deep/second/version=0")
+    assert StoredRun(spark, folder).finished("deep/second") is None
+    assert job(StoredRun(spark, folder)) == (3, 5)
+    assert job(StoredRun(spark.newSession(), folder)) == (3, 5)
+    assert built == ["first", "second"]
 
 
 def test_hold_out_of_one_class_has_no_sensitivity(spark):
