@@ -2,9 +2,8 @@
 
 All are hash aggregates with map-side partial aggregation. Per-customer
 results that must be attached to per-order rows are computed as their own
-aggregate and joined back, rather than with a window over the customer: a
-join on a hot customer can be split by AQE's skew handling, a window partition
-cannot.
+aggregate and joined back; the orders of customers with very many of them stay
+where they are (``joins.join_facts``), which a window over the customer could not do.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators import attributes as attr
-from basketry.operators.joins import broadcast_if_small
+from basketry.operators.joins import broadcast_if_small, heavy_keys, join_facts
 
 
 def order_label(c: str) -> Column:
@@ -94,7 +93,7 @@ def order_summary(lines: DataFrame) -> DataFrame:
         F.min(order_label("payment_method")).alias("payment_method"),
     )
     per_customer = lines.groupBy("customer_id").agg(F.countDistinct("order_no").alias("customer_orders"))
-    return orders.join(per_customer, "customer_id")
+    return join_facts(orders, per_customer, "customer_id", heavy_keys(lines, "customer_id"))
 
 
 def order_values_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:

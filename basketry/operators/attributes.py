@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import norm_text, plain_number
+from basketry.operators.joins import broadcast_if_small
 
 # Normalised raw category -> category group. Any other value (null included) is 'other'.
 CATEGORY_GROUPS = {
@@ -146,7 +147,7 @@ def item_attributes_long(products: DataFrame) -> DataFrame:
 def brand_lookup_join(products: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach the curated brand by exact product name; several brands for a name -> smallest."""
     per_name = lookup.groupBy("name").agg(F.min("mod_brand").alias("mod_brand"))
-    return products.join(F.broadcast(per_name), "name", "left").select("product_id", "name", "mod_brand")
+    return products.join(broadcast_if_small(per_name), "name", "left").select("product_id", "name", "mod_brand")
 
 
 def _fmt(b: float) -> str:

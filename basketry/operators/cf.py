@@ -33,6 +33,7 @@ def purchase_attrs(kept_lines: DataFrame, item_long: DataFrame, cutoff: str) ->
         kept_lines.where(F.col("order_date") < F.lit(cutoff).cast("date"))
         .select("customer_id", "product_id")
         .distinct()
+        .repartition("customer_id")
     )
     return bought.join(broadcast_if_small(item_long), "product_id").select(
         "customer_id", "product_id", "grouping", "item"
@@ -40,12 +41,12 @@ def purchase_attrs(kept_lines: DataFrame, item_long: DataFrame, cutoff: str) ->
 
 
 def customer_item_pairs(attrs: DataFrame) -> DataFrame:
-    """Distinct (grouping, customer_id, item), clustered by (grouping, customer_id)."""
-    return (
-        attrs.select("grouping", "customer_id", "item")
-        .repartition("grouping", "customer_id")
-        .distinct()
-    )
+    """Distinct (grouping, customer_id, item), clustered by (grouping, customer_id).
+
+    Purchases that are clustered by customer need no shuffle for the duplicates to go; only
+    what is left is dealt out by grouping as well.
+    """
+    return attrs.select("grouping", "customer_id", "item").distinct().repartition("grouping", "customer_id")
 
 
 def item_counts(pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from basketry.functions.columns import (
     parse_iso_date,
     plain_number,
 )
+from basketry.operators.joins import broadcast_if_small
 
 # Order numbers the shop system uses for test and placeholder orders (plus the empty text).
 JUNK_ORDER_NOS = (
@@ -125,7 +126,7 @@ def exclude_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     flagged_products = product_categories(products).where(
         F.col("norm_category").isin(*EXCLUDED_ORDER_CATEGORIES)
     ).select("product_id", F.lit(True).alias("_excluded_product"))
-    joined = lines.join(F.broadcast(flagged_products), "product_id", "left")
+    joined = lines.join(broadcast_if_small(flagged_products), "product_id", "left")
     by_order = Window.partitionBy("order_no")
     flagged = joined.withColumn(
         "_excluded_order", F.max(F.coalesce("_excluded_product", F.lit(False))).over(by_order)

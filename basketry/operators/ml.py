@@ -65,7 +65,7 @@ ELASTICNET_GRID = {"alpha": [0.0, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0], "lambda": _fran
 SVM_POLY_GRID = {"degree": [1, 2], "scale": [0.01, 0.005], "cost": [2.0 ** x for x in _frange(-6, -2, 10)]}
 SVM_RBF_COSTS = [2.0 ** x for x in range(-3, 5)]
 
-#: Relative change of the loss at which a logistic regression has converged; smaller ones move no AUC by a thousandth.
+#: Relative change of the loss at which a linear model has converged.
 TOLERANCE = 1e-4
 #: Labelled rows are few; a fit runs a job per step, so each partition should hold enough to be worth its task.
 ROWS_PER_PARTITION = 50_000
@@ -290,7 +290,7 @@ def calibrated_svm(cost: float, rows: int) -> list:
     return [
         LinearSVC(
             featuresCol="mapped", rawPredictionCol="margins", predictionCol="side",
-            regParam=1.0 / (cost * max(rows, 1)), maxIter=100, standardization=False,
+            regParam=1.0 / (cost * max(rows, 1)), maxIter=100, tol=TOLERANCE, standardization=False,
         ),
         VectorSlicer(inputCol="margins", outputCol="margin", indices=[1]),
         LogisticRegression(featuresCol="margin", regParam=0.0, maxIter=100),
