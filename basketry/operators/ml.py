@@ -252,7 +252,7 @@ def elastic_net(grid: dict = ELASTICNET_GRID) -> Family:
         alpha, penalty = float(point["alpha"]), float(point["lambda"])
         return [LogisticRegression(elasticNetParam=alpha, regParam=penalty, maxIter=100, tol=TOLERANCE)]
 
-    return Family("elasticnet", grid_points(grid), stages)
+    return Family("elasticnet", grid_points(grid), stages, parallelism=16)
 
 
 def network(n_features: int, spatial: bool = False, grid: dict = MLP_GRID, max_iter: int = MLP_MAX_ITER, seed: int = 568) -> Family:

@@ -14,12 +14,11 @@ from basketry.operators import ml
 from basketry.operators import modelling as mdl
 from basketry.operators import sampling as smp
 from basketry.plans.workspace import DEFAULT_CUTOFF, DEFAULT_SEED, Workspace, workspace
-from basketry.session import stage_folder
 from basketry.sources.runs import StoredRun
-from basketry.sources.sinks import new_version, write_csv
+from basketry.sources.sinks import write_csv
 
-#: Models whose whole grids are tuned on one machine; the first one serves the evaluation and the offers.
-MODELS = ("elasticnet", "svm_poly", "svm_rbf")
+#: Models that the tables over several models hold unless told otherwise (see ``ml.family`` for all).
+MODELS = ("elasticnet", "svm_rbf")
 BASELINES = ("popular", "random", "ubcf")
 
 
@@ -265,5 +264,5 @@ def run_propensity_end_to_end(
 
 
 def propensity_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole project over ``folder``, stored below the session's checkpoint folder."""
-    return run_propensity_end_to_end(spark, folder, stage_folder(spark, f"end_to_end-{new_version()}"))
+    """The whole project over ``folder``, stored where this session stores its models, so that finished ones are not fitted again."""
+    return run_propensity_end_to_end(spark, folder, workspace(spark, folder).run().folder)
