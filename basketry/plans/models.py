@@ -17,8 +17,10 @@ from basketry.plans.workspace import DEFAULT_CUTOFF, DEFAULT_SEED, Workspace, wo
 from basketry.sources.runs import StoredRun
 from basketry.sources.sinks import write_csv
 
-#: Models that the tables over several models hold unless told otherwise (see ``ml.family`` for all).
-MODELS = ("elasticnet", "svm_rbf")
+#: The model whose predictions are evaluated and which ranks offers: its whole grid is tuned within minutes.
+CHOSEN = "svm_rbf"
+#: Models of the tables over several models unless others are named; ``ml.family`` knows them all.
+MODELS = (CHOSEN,)
 BASELINES = ("popular", "random", "ubcf")
 
 
@@ -59,7 +61,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def cv_results(spark: SparkSession, folder: str, name: str = "svm_rbf", folds: int = 5) -> DataFrame:
+def cv_results(spark: SparkSession, folder: str, name: str = CHOSEN, folds: int = 5) -> DataFrame:
     """Cross-validated AUC of every grid point of one model on the training rows."""
     ws = workspace(spark, folder)
     return ml.cross_validated(ws.family(name), ws.aligned()[0], _features(ws), folds, ws.seed)
@@ -70,7 +72,7 @@ def _loaded(spark: SparkSession, ws: Workspace, name: str) -> PipelineModel:
     return PipelineModel.read().session(spark.newSession()).load(ws.run().path(f"models/{name}"))
 
 
-def model_roundtrip(spark: SparkSession, folder: str, name: str = "elasticnet") -> DataFrame:
+def model_roundtrip(spark: SparkSession, folder: str, name: str = CHOSEN) -> DataFrame:
     """Load a stored model in a new session and score the test rows again."""
     ws = workspace(spark, folder)
     tuned = ws.tuned(name)
@@ -81,13 +83,13 @@ def model_roundtrip(spark: SparkSession, folder: str, name: str = "elasticnet")
 
 
 def score_customers(spark: SparkSession, folder: str, scoring_date: str | None = None) -> DataFrame:
-    """Rank products that each active customer may buy next, with the stored elastic net; the offers are stored as a table.
+    """Rank products that each active customer may buy next, with the stored model; the offers are stored as a table.
 
     Customers bought in the year before the scoring date (by default the cut-off). Offered
     are popular and new products that they did not buy in that year.
     """
     ws = workspace(spark, folder)
-    model = ws.tuned("elasticnet").model
+    model = ws.tuned(CHOSEN).model
     start, cut, _ = smp.periods(scoring_date or ws.cutoff)
     recent = ws.kept_lines().where((F.col("order_date") >= F.lit(start).cast("date")) & (F.col("order_date") < F.lit(cut).cast("date")))
     bought = recent.select("customer_id", "product_id").distinct()
@@ -107,11 +109,11 @@ def score_customers(spark: SparkSession, folder: str, scoring_date: str | None =
     return ws.run().table(f"offers/{cut}", lambda: offers)
 
 
-# ---- evaluation on the test predictions of the elastic net -----------------------------------
+# ---- evaluation on the test predictions of the chosen model ----------------------------------
 
 
 def _scored(spark, folder) -> DataFrame:
-    p = workspace(spark, folder).tuned("elasticnet").predictions
+    p = workspace(spark, folder).tuned(CHOSEN).predictions
     return p.select(F.col("target").alias("obs"), F.col("prob").alias("score"), "prob", "pred")
 
 
