@@ -132,7 +132,7 @@ def fit(
 def train(labelled: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) -> LanguageModel | None:
     """Fit on at most about ``sample`` rows of ``labelled`` (key, text, lang), as many of each language as can be.
 
-    Rows are drawn by a hash of their key. Without labelled rows that hold a letter there is no model.
+    Rows are drawn by a hash of their key and text, so that null or shared keys are not drawn all together. Without labelled rows that hold a letter there is no model.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample).collect()}
@@ -140,7 +140,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) ->
         return None
     each = max(1, sample // len(counts))
     share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, each / n))))
-    drawn = known.where(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    drawn = known.where(F.pmod(F.xxhash64("key", "text", F.lit("sample")), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
 
     def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -64,12 +64,10 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         .where("since <= fetched_at and (until is null or fetched_at < until)")
         .groupBy("url", "fetched_at")
         .agg(F.max(best).alias("best"))
+        .select("url", "fetched_at", (~F.col("best.allowed")).alias("blocked"), "best.entry", "best.since")
     )
     return (
         captures.drop("blocked", "entry", "since")
         .join(decided, ["url", "fetched_at"], "left")
-        .withColumn("blocked", F.coalesce(~F.col("best.allowed"), F.lit(False)))
-        .withColumn("entry", F.col("best.entry"))
-        .withColumn("since", F.col("best.since"))
-        .drop("best")
+        .withColumn("blocked", F.coalesce("blocked", F.lit(False)))
     )
