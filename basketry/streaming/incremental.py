@@ -2,23 +2,24 @@
 
 Each run reads the raw lines loaded after the last committed ``loaded_at``
 watermark (up to an optional upper bound), cleans them with the same junk
-rules, and merges them into the stored table on (order_no, line_no): a new key
-is inserted, a stored key is replaced when the incoming ``loaded_at`` is later.
-
-The stored table is split into buckets by a hash of the order number. A run
-rewrites only the buckets that its lines fall into, and reads no others. Recent
-order numbers fall into all buckets alike, so ``BUCKETS`` bounds what a small run
-rewrites: with more buckets than orders in a run, most of the table stays untouched.
-
-Each run writes its buckets as a new version and then commits a manifest with a
-higher number, which says for each bucket which version holds it, and the
-watermark. A run stopped before its commit leaves the old manifest in force; the
-next run reads the same lines again.
+rules, and appends them to the stored table. Readers take the latest load of each
+(order_no, line_no), so a new key is inserted and a stored one replaced.
+
+The table is a list of versions, the oldest and largest first. A run writes its own
+lines as a new version and folds the newest stored versions into it while they are
+no more than ``FOLD`` times its size. So a small run writes about as many lines as it
+reads, a line is rewritten about as often as the logarithm of the number of runs, and
+readers meet no more versions than that.
+
+A run writes its version first and then commits a manifest with a higher number,
+which lists the versions in force and the watermark. A run stopped before its commit
+leaves the old manifest in force; the next run reads the same lines again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,53 +28,48 @@ from pyspark.sql import functions as F
 from basketry.operators import cleaning as cl
 from basketry.sources.sinks import new_version, write_version
 
-BUCKETS = 64
+#: A stored version is rewritten together with newer lines once they come to one part in ``FOLD`` of it.
+FOLD = 2
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("order_no"), F.lit(BUCKETS)).cast("int").alias("bucket")
-
-
-def committed(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None, dict[int, str]]:
-    """(number, watermark, version of each bucket) of the last commit; (0, None, {}) before the first."""
+def committed(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None, list[tuple[str, int]]]:
+    """(number, watermark, versions with their rows) of the last commit; (0, None, []) before the first."""
     try:
         commits = spark.read.parquet(f"{store.rstrip('/')}/_commits")
     except AnalysisException:
-        return 0, None, {}
+        return 0, None, []
     row = commits.orderBy(F.desc("number")).first()
-    return (row["number"], row["watermark"], row["versions"]) if row else (0, None, {})
+    return (row["number"], row["watermark"], [(v["version"], v["rows"]) for v in row["versions"]]) if row else (0, None, [])
 
 
-def _read_buckets(spark: SparkSession, store: str, versions: dict[int, str]) -> DataFrame | None:
+def _read_versions(spark: SparkSession, store: str, versions: list[tuple[str, int]]) -> list[DataFrame]:
     root = f"{store.rstrip('/')}/lines"
-    paths = [f"{root}/version={version}/bucket={bucket}" for bucket, version in versions.items()]
-    return spark.read.parquet(*paths).select(*cl.LINE_COLUMNS) if paths else None
+    return [spark.read.parquet(f"{root}/version={version}").select(*cl.LINE_COLUMNS) for version, _ in versions]
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The clean line table as of the last commit, or None before the first line."""
-    return _read_buckets(spark, store, committed(spark, store)[2])
+def merge_lines(tables: list[DataFrame]) -> DataFrame:
+    """Latest load per (order_no, line_no) over tables that hold each line once at most."""
+    return tables[0] if len(tables) == 1 else cl.latest_per_line(reduce(DataFrame.unionByName, tables))
 
 
-def merge_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Latest load per (order_no, line_no) over the stored and the incoming clean lines."""
-    both = incoming if stored is None else stored.select(*cl.LINE_COLUMNS).unionByName(incoming.select(*cl.LINE_COLUMNS))
-    return cl.latest_per_line(both)
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The clean line table as of the last commit, or None before the first line."""
+    tables = _read_versions(spark, store, committed(spark, store)[2])
+    return merge_lines(tables) if tables else None
 
 
 def write_increment(
-    spark: SparkSession, raw_lines: DataFrame, store: str, versions: dict[int, str]
-) -> dict[int, str]:
-    """Write the buckets that ``raw_lines`` change as a new version; returns that version for each of them."""
-    incoming = cl.clean_transactions(raw_lines)
-    touched = [row.bucket for row in incoming.select(_bucket()).distinct().collect()]
-    if not touched:
-        return {}
-    stored = _read_buckets(spark, store, {b: v for b, v in versions.items() if b in touched})
+    spark: SparkSession, raw_lines: DataFrame, rows: int, store: str, versions: list[tuple[str, int]]
+) -> list[tuple[str, int]]:
+    """Write ``raw_lines``, of which there are ``rows``, as a new version; returns the versions that then make up the table."""
+    kept, folded = list(versions), []
+    while kept and kept[-1][1] <= FOLD * rows:
+        folded.append(kept.pop())
+        rows += folded[-1][1]
+    lines = merge_lines([cl.clean_transactions(raw_lines), *_read_versions(spark, store, folded)])
     version = new_version()
-    merged = merge_lines(stored, incoming).select("*", _bucket()).repartition("bucket")
-    write_version(merged, f"{store.rstrip('/')}/lines", version, ["bucket"])
-    return dict.fromkeys(touched, version)
+    written = spark.read.schema(lines.schema).parquet(write_version(lines, f"{store.rstrip('/')}/lines", version)).count()
+    return [*kept, (version, written)] if written else kept
 
 
 def run_increment(spark: SparkSession, raw_lines: DataFrame, store: str, upto: dt.datetime | None = None) -> int:
@@ -92,9 +88,10 @@ def run_increment(spark: SparkSession, raw_lines: DataFrame, store: str, upto: d
         return 0
     # Lines that land while this run works belong to the next one.
     batch = batch.where(F.col("loaded_at") <= F.lit(read["mark"]))
-    versions = versions | write_increment(spark, batch, store, versions)
+    versions = write_increment(spark, batch, read["rows"], store, versions)
     spark.createDataFrame(
-        [(number + 1, read["mark"], versions)], "number long, watermark timestamp_ntz, versions map<int, string>"
+        [(number + 1, read["mark"], versions)],
+        "number long, watermark timestamp_ntz, versions array<struct<version: string, rows: long>>",
     ).coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/_commits")
     return read["rows"]
 

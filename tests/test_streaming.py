@@ -56,27 +56,39 @@ def test_incremental_restart_after_stop(spark, small):
     lo = raw.agg(F.min("loaded_at")).first()[0]
     incremental.run_increment(spark, raw, store, lo + dt.timedelta(days=300))
     before = incremental.committed(spark, store)
-    # A run that wrote its buckets but stopped before its commit.
+    # A run that wrote its lines but stopped before its commit.
     later = raw.where((F.col("loaded_at") > before[1]) & (F.col("loaded_at") <= before[1] + dt.timedelta(days=200)))
-    incremental.write_increment(spark, later, store, before[2])
+    incremental.write_increment(spark, later, later.count(), store, before[2])
     assert incremental.committed(spark, store) == before
     incremental.catch_up(spark, raw, store, step_days=200)
     assert _sorted(incremental.read_store(spark, store)) == _sorted(full)
 
 
-def test_increment_rewrites_only_touched_buckets(spark, small):
+def test_a_small_increment_writes_no_more_than_it_reads(spark, small):
     raw = read_raw(spark, small, "txn_lines")
     store = tempfile.mkdtemp(prefix="store-")
     last = raw.agg(F.max("loaded_at")).first()[0]
     incremental.run_increment(spark, raw.where(F.col("loaded_at") < last), store)
     _, _, before = incremental.committed(spark, store)
-    incremental.run_increment(spark, raw, store)
+    read = incremental.run_increment(spark, raw, store)
     number, mark, after = incremental.committed(spark, store)
     assert (number, mark) == (2, last)
-    assert 0 < sum(before.get(b) != v for b, v in after.items()) <= raw.where(F.col("loaded_at") == last).count()
+    assert after[:-1] == before and 0 < after[-1][1] <= read
     assert _sorted(incremental.read_store(spark, store)) == _sorted(cleaning.clean_transactions(raw))
 
 
+def test_many_equal_increments_leave_few_versions(spark, small):
+    raw = read_raw(spark, small, "txn_lines")
+    store = tempfile.mkdtemp(prefix="store-")
+    days = [r.d for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").limit(6).collect()]
+    for day in days:
+        incremental.run_increment(spark, raw, store, dt.datetime.combine(day, dt.time.max))
+        rows = [n for _, n in incremental.committed(spark, store)[2]]
+        assert all(older > incremental.FOLD * newer for older, newer in zip(rows, rows[1:]))
+    part = raw.where(F.to_date("loaded_at") <= days[-1])
+    assert _sorted(incremental.read_store(spark, store)) == _sorted(cleaning.clean_transactions(part))
+
+
 def test_folder_of_part_files_is_read_whole(spark, small, tmp_path):
     hits = spark.read.parquet(f"{small}/web_hits.parquet")
     hits.repartition(3).write.parquet(str(tmp_path / "in" / "web_hits.parquet"))
