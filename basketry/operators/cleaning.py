@@ -75,10 +75,8 @@ def typed_lines(raw: DataFrame) -> DataFrame:
 def latest_per_line(typed: DataFrame) -> DataFrame:
     """Keep one row per (order_no, line_no): the one loaded last.
 
-    A hash aggregate on the key (max of a struct led by ``loaded_at``) combines
-    map-side, so repeated loads are collapsed before the shuffle. The rows are
-    clustered by ``order_no`` so that order-level steps downstream need no
-    further exchange.
+    The rows are clustered by ``order_no`` in one exchange, which serves the aggregate
+    on the key (max of a struct led by ``loaded_at``) and order-level steps downstream.
     """
     rest = [c for c in LINE_COLUMNS if c not in ("order_no", "line_no", "loaded_at")]
     best = F.max(F.struct("loaded_at", *rest)).alias("_best")

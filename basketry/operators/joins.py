@@ -34,14 +34,14 @@ def heavy_keys(rows: DataFrame, key: str, most: int = HEAVY_KEYS, counters: int
     return [entry["item"] for entry in top or []]
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: str, heavy: list) -> DataFrame:
-    """Inner join of ``rows`` to ``facts``, which has one row for each value of ``key`` at most.
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, heavy: list, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``rows`` to ``facts``, which has one row for each value of ``key`` at most.
 
     A shuffle would bring all rows of a key together. Rows of ``heavy`` keys stay where they
     are: the facts of these few keys are broadcast. The other rows are joined by a shuffle.
     """
     if not heavy:
-        return rows.join(facts, key)
-    is_heavy = F.col(key).isin(heavy)
-    kept = rows.where(is_heavy).join(F.broadcast(facts.where(is_heavy)), key)
-    return kept.unionByName(rows.where(~is_heavy).join(facts.where(~is_heavy), key))
+        return rows.join(facts, key, how)
+    is_heavy = F.coalesce(F.col(key).isin(heavy), F.lit(False))
+    kept = rows.where(is_heavy).join(F.broadcast(facts.where(is_heavy)), key, how)
+    return kept.unionByName(rows.where(~is_heavy).join(facts.where(~is_heavy), key, how))

@@ -69,9 +69,11 @@ def align_columns(table: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Training rows (fit, holdout) and test rows with the same feature columns in the same order.
 
     Training keeps only columns with at least two distinct values (null counts
-    as a value); a training column the test side lacks is added as 0.
+    as a value); a training column the test side lacks is added as 0. Both have
+    ``is_fit``, which is false for test rows.
     """
-    train = table.where(F.col("role").isin("fit", "holdout")).withColumn("is_fit", F.col("role") == "fit")
+    table = table.withColumn("is_fit", F.col("role") == "fit")
+    train = table.where(F.col("role").isin("fit", "holdout"))
     test = table.where(F.col("role") == "test")
     keep = varying_columns(train, feature_columns(table))
     ids = [c for c in ID_COLUMNS if c in train.columns]
@@ -84,13 +86,10 @@ def align_columns(table: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
 def zero_variance_report(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: distinct values (null counts as one) capped at 2, and whether it is dropped."""
     keep = set(varying_columns(train, columns))
-    rows = [(c, 2 if c in keep else _distinct_upto_1(train, c), c not in keep) for c in columns]
-    return train.sparkSession.createDataFrame(rows, "column_name string, distinct_values int, dropped boolean")
-
-
-def _distinct_upto_1(df: DataFrame, c: str) -> int:
     # A column that does not vary holds exactly one value (possibly null) unless the table is empty.
-    return 1 if df.limit(1).count() else 0
+    constant = 0 if train.isEmpty() else 1
+    rows = [(c, 2 if c in keep else constant, c not in keep) for c in columns]
+    return train.sparkSession.createDataFrame(rows, "column_name string, distinct_values int, dropped boolean")
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketry.operators import modelling as mdl
 from basketry.operators import sampling as smp
 from basketry.plans.sqltext import KEPT_LINES_CTE
-from basketry.plans.workspace import DEFAULT_CUTOFF, DEFAULT_SEED, workspace
+from basketry.plans.workspace import DEFAULT_CUTOFF, DEFAULT_SEED, SampleSizes, workspace
 from basketry.session import stage_folder
 from basketry.sources.sinks import new_version, write_version
 
@@ -112,7 +112,7 @@ def spatial_sign(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stack(train: DataFrame, test: DataFrame) -> DataFrame:
     a = train.drop("is_fit").withColumn("set", F.lit("train"))
-    b = test.withColumn("set", F.lit("test"))
+    b = test.drop("is_fit").withColumn("set", F.lit("test"))
     return a.unionByName(b, allowMissingColumns=True)
 
 
@@ -131,12 +131,17 @@ def log_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_training_tables(
-    spark: SparkSession, input_folder: str, output_folder: str, seed: int = DEFAULT_SEED, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    seed: int = DEFAULT_SEED,
+    cutoff: str = DEFAULT_CUTOFF,
+    sizes: SampleSizes = SampleSizes(),
 ) -> DataFrame:
     """Whole modelling-data job: sample, label, score, split and align, then write the
     training table (fit and hold-out rows with ``is_fit``) and the test table as a new
     version below ``output_folder``. Returns row counts per (role, target)."""
-    ws = workspace(spark, input_folder, cutoff, seed)
+    ws = workspace(spark, input_folder, cutoff, seed, sizes)
     train, test, _ = ws.aligned()
     version = new_version()
     out = output_folder.rstrip("/")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import threading
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +29,17 @@ from basketry.sources.sinks import new_version
 DEFAULT_CUTOFF = "2015-01-01"
 DEFAULT_SEED = 568
 DEFAULT_NEIGHBOURS = 11
-# Modelling-data sizes: customers drawn from each pool, popular and new candidates, negatives per order.
-SAMPLE_EARLIER = 1000
-SAMPLE_NEW_BUYERS = 500
-TOP_PRODUCTS = 25
-NEW_CANDIDATES = 10
-NEGATIVES_PER_KEY = 5
+
+
+class SampleSizes(NamedTuple):
+    """Sizes of the modelling data: customers drawn from each pool, popular and new candidates, negatives per order."""
+
+    earlier: int = 1000
+    new_buyers: int = 500
+    top_products: int = 25
+    new_candidates: int = 10
+    negatives: int = 5
+
 
 _LOCK = threading.RLock()
 _WORKSPACES: dict[tuple, "Workspace"] = {}
@@ -61,11 +67,14 @@ def stage(checkpoint: bool = True):
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED):
+    def __init__(
+        self, spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED, sizes: SampleSizes = SampleSizes()
+    ):
         self.spark = spark
         self.folder = folder
         self.cutoff = cutoff
         self.seed = seed
+        self.sizes = sizes
         self.raw = RawTables(spark, folder)
         self._memo: dict = {}
         self._lock = threading.RLock()
@@ -142,7 +151,7 @@ class Workspace:
     @stage()
     def sample(self) -> DataFrame:
         return smp.sample_customers(
-            self.kept_lines(), self.new_product_buyers(), self.cutoff, SAMPLE_EARLIER, SAMPLE_NEW_BUYERS, self.seed
+            self.kept_lines(), self.new_product_buyers(), self.cutoff, self.sizes.earlier, self.sizes.new_buyers, self.seed
         )
 
     @stage()
@@ -151,16 +160,16 @@ class Workspace:
 
     @stage()
     def top_products(self) -> DataFrame:
-        return smp.top_products(self.positives(), TOP_PRODUCTS)
+        return smp.top_products(self.positives(), self.sizes.top_products)
 
     @stage(checkpoint=False)
     def candidates(self) -> list:
         new_bought = smp.new_products_bought(self.kept_lines(), self.raw.new_products, self.cutoff)
-        return smp.candidate_products(self.top_products(), new_bought, NEW_CANDIDATES, self.seed)
+        return smp.candidate_products(self.top_products(), new_bought, self.sizes.new_candidates, self.seed)
 
     @stage()
     def negatives(self) -> DataFrame:
-        return smp.negative_samples(self.positives(), self.candidates(), NEGATIVES_PER_KEY, self.seed)
+        return smp.negative_samples(self.positives(), self.candidates(), self.sizes.negatives, self.seed)
 
     @stage()
     def target(self) -> DataFrame:
@@ -230,12 +239,14 @@ class Workspace:
         return ml.tuned(self.run(), self.family(name), train, test, mdl.numeric_columns(train, features))
 
 
-def workspace(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED) -> Workspace:
+def workspace(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, seed: int = DEFAULT_SEED, sizes: SampleSizes = SampleSizes()
+) -> Workspace:
     """The session's Workspace for ``folder`` (created on first use)."""
-    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), cutoff, seed)
+    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), cutoff, seed, sizes)
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None:
-            ws = Workspace(spark, folder, cutoff, seed)
+            ws = Workspace(spark, folder, cutoff, seed, sizes)
             _WORKSPACES[key] = ws
         return ws

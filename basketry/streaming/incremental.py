@@ -33,7 +33,7 @@ FOLD = 2
 
 
 def committed(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None, list[tuple[str, int]]]:
-    """(number, watermark, versions with their rows) of the last commit; (0, None, []) before the first."""
+    """(number, watermark, versions with the raw lines that went into them) of the last commit; (0, None, []) before the first."""
     try:
         commits = spark.read.parquet(f"{store.rstrip('/')}/_commits")
     except AnalysisException:
@@ -68,8 +68,8 @@ def write_increment(
         rows += folded[-1][1]
     lines = merge_lines([cl.clean_transactions(raw_lines), *_read_versions(spark, store, folded)])
     version = new_version()
-    written = spark.read.schema(lines.schema).parquet(write_version(lines, f"{store.rstrip('/')}/lines", version)).count()
-    return [*kept, (version, written)] if written else kept
+    write_version(lines, f"{store.rstrip('/')}/lines", version)
+    return [*kept, (version, rows)]
 
 
 def run_increment(spark: SparkSession, raw_lines: DataFrame, store: str, upto: dt.datetime | None = None) -> int:

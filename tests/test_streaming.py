@@ -73,7 +73,8 @@ def test_a_small_increment_writes_no_more_than_it_reads(spark, small):
     read = incremental.run_increment(spark, raw, store)
     number, mark, after = incremental.committed(spark, store)
     assert (number, mark) == (2, last)
-    assert after[:-1] == before and 0 < after[-1][1] <= read
+    assert after[:-1] == before and after[-1][1] == read
+    assert spark.read.parquet(f"{store}/lines/version={after[-1][0]}").count() <= read
     assert _sorted(incremental.read_store(spark, store)) == _sorted(cleaning.clean_transactions(raw))
 
 
