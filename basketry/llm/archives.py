@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import heavy_keys, join_facts
 from basketry.session import stage_folder, written
 
 #: Magic number of the skippable frame that holds a dictionary, bytes of a dictionary, and bytes of payload it is trained on.
@@ -196,7 +197,8 @@ def archive_pages(pages: DataFrame, folder: str, date: str, shared: int = SHARED
     least = large.groupBy("digest").agg(F.min("page_id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     again = F.col("least").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("least"))
-    named = rows.join(least, "digest", "left").select(
+    # The payloads that most pages share stay where they are read instead of meeting in one task.
+    named = join_facts(rows, least, "digest", heavy_keys(rows, "digest"), "left").select(
         name("page_id").alias("record_id"), F.when(again, name("least")).alias("refers_to"), "url", "payload", "digest"
     )
     return write_archives(named, folder, date)

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import heavy_keys, join_facts
 from basketry.session import written
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Link neighbours of each node to the smallest node around it: the larger ones, or the smaller ones and itself.
 
-    The smallest neighbour is aggregated before the shuffle and joined back, so a
-    node with very many links is a skewed join, which Spark splits.
+    The smallest neighbour is aggregated before the shuffle and joined back. Links of
+    the nodes that have the most of them stay where they are, so none gathers in one task.
     """
     down = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     around = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v"))) if large else down
     least = around.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    joined = around.join(least, "u")
+    joined = join_facts(around, least, "u", heavy_keys(around, "u"))
     if large:
         return joined.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return (
@@ -40,6 +41,7 @@ def components(links: DataFrame) -> DataFrame:
         if after == state or not after[0]:
             break
         state = after
-        current = written(_star(_star(current, True), False).distinct(), "links")
+        for large in (True, False):
+            current = written(_star(current, large).distinct(), "links")
     nodes = current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     return nodes.unionByName(nodes.select(F.col("root").alias("node"), "root").distinct())

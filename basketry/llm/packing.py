@@ -75,12 +75,14 @@ def encoder(ranks: str) -> Encoder:
     return Encoder(ranks)
 
 
-def pieces(docs: DataFrame, tokenizers: str, length: int = LENGTH) -> DataFrame:
+def pieces(docs: DataFrame, tokenizers: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and a closing 0, cut only if longer than ``length``.
 
     All pieces of a cut document are full but the first. A null text counts as empty.
+    With ``with_ids``, ``ids`` holds the token ids of the piece as unsigned little-endian 32-bit numbers.
     """
     ranks = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(ranks).encode
@@ -92,11 +94,13 @@ def pieces(docs: DataFrame, tokenizers: str, length: int = LENGTH) -> DataFrame:
                 ends = range((n - 1) % length + 1, n + 1, length)
                 for k, end in enumerate(ends):
                     start = max(0, end - length)
-                    out.append((doc, k, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    own = ids[4 * start : 4 * end]
+                    out.append((doc, k, start, end - start, zlib.crc32(own), *([own] if with_ids else [])))
+            yield pd.DataFrame(out, columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(of, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    return docs.select("doc_id", "text").mapInPandas(of, f"{schema}, ids binary" if with_ids else schema)
 
 
 def best_fit(bins: list[list[int]], items: list[int], size: list[int], length: int) -> list[list[int]]:
@@ -209,15 +213,15 @@ def pack(parts: DataFrame, length: int = LENGTH, shard: int = SHARD, islands: in
     return full.unionByName(open_.join(placed, "ticket")).drop("ticket")
 
 
-def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+def pack_documents(docs: DataFrame, tokenizers: str | None = None, with_ids: bool = False) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset; its token ids too with ``with_ids``.
 
     ``tokenizers`` is the folder of the vocabulary files, by default that of the
     TOKENIZER_DIR variable. Null and empty texts are one token, the closing 0.
     Repeated rows are packed as often as they occur. An empty table gives an empty
     result; other columns are ignored.
     """
-    return pack(written(pieces(docs, tokenizers or os.environ["TOKENIZER_DIR"]), "pieces"))
+    return pack(written(pieces(docs, tokenizers or os.environ["TOKENIZER_DIR"], with_ids=with_ids), "pieces"))
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import heavy_keys, join_facts
 from basketry.session import written
 
 #: Pattern of each kind, the group that holds its value, and the least length of that value, in the order of the report.
@@ -86,7 +87,7 @@ def find_secrets(docs: DataFrame, copied: int = COPIED, spread: int = SPREAD) ->
     """
     rows, spans = candidates(docs)
     spans = written(spans, "spans")
-    rated = spans.join(ownership(spans), "value").withColumn(
+    rated = join_facts(spans, ownership(spans), "value", heavy_keys(spans, "value")).withColumn(
         "live", (F.col("owners") < copied) & (F.col("repositories") < spread)
     )
     named, bare = rated.where(F.col("kind") != BARE[0]), rated.where((F.col("kind") == BARE[0]) & F.col("live"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
+from basketry.operators.joins import heavy_keys, join_facts
 from basketry.session import written
 
 #: Fingerprints of one bucket that a task compares at once; larger buckets are dealt out as pairs of blocks.
@@ -163,8 +164,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     prints = written(fingerprints(docs, shingle), "fingerprints")
     labelled = linked(prints, "doc_id", bits)
     least = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = labelled.select("fp", "root").join(least, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    of_root = labelled.select("fp", "root")
+    named = join_facts(of_root, least, "root", heavy_keys(of_root, "root")).select("fp", "component_id")
+    return join_facts(prints, named, "fp", heavy_keys(prints, "fp")).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 

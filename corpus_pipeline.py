@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs)
+    """The training sequences: each piece of a document with its token ids and its place in a sequence."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
