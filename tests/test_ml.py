@@ -13,7 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from basketry.operators import evaluation as ev
-from basketry.operators import ml
+from basketry.operators import linear, ml
 from basketry.session import stage_folder
 from basketry.sources.runs import StoredRun
 
@@ -152,3 +152,21 @@ def test_hold_out_of_one_class_has_no_sensitivity(spark):
     scored = spark.createDataFrame([(0.0, 0.2), (0.0, 0.7)], "label double, prob double")
     rates = ml.holdout_metrics(scored.withColumn("point", F.lit(1)), ["point"]).first()
     assert (rates.sens, rates.spec) == (None, 0.5)
+
+
+def test_points_fitted_together_measure_as_those_fitted_alone(spark):
+    family = FAMILIES["elasticnet"]()
+    rows = ml.labelled(_table(spark, 300), ml.scaling(_table(spark, 300), ["a", "b", "c"])).cache()
+    splits = [(rows.where("hash(key) % 3 != 0"), rows.where("hash(key) % 3 = 0"))]
+    together, alone = family.measure(family, splits), ml.point_metrics(family, splits)
+    assert together.keys() == alone.keys() and len(alone) == len(family.points)
+    for place, measures in alone.items():
+        assert all(abs(a - b) <= 0.03 for a, b in zip(together[place], measures, strict=True))
+
+
+def test_all_points_of_a_grid_share_the_passes_over_the_rows(spark, monkeypatch):
+    family, passes, sums = ml.elastic_net(), [], linear._sums
+    rows = ml.labelled(_table(spark), ml.scaling(_table(spark), ["a", "b", "c"])).cache()
+    monkeypatch.setattr(linear, "_sums", lambda *args: passes.append(1) or sums(*args))
+    found = family.measure(family, [(rows, rows)])
+    assert len(found) == 350 and len(passes) < 350
