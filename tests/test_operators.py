@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def test_scores_hand_worked(spark):
     assert all(0 < s <= 1 for s in scores.values())
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_score_terms_are_summed_where_they_arise(spark):
+    pairs = pairs_df(spark)
+    plan = _plan(cf.cf_scores(pairs, cf.top_neighbours(cf.item_cosine(pairs)).checkpoint()))
+    # Only held items are dealt out by customer, not the terms of each customer and item.
+    assert re.search(r"hashpartitioning\(grouping#\d+, customer_id#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(grouping#\d+, customer_id#\d+, item_i", plan)
+
+
 def test_top_neighbours_tie_keeps_smallest_names(spark):
     # 13 items all bought by the same two customers: every similarity ties at 1.
     items = [f"i{k:02d}" for k in range(13)]
