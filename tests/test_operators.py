@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import attributes as attr
-from basketry.operators import cf, cleaning, evaluation, features, sampling
+from basketry.operators import cf, cleaning, evaluation, features, modelling, sampling
 from basketry.operators.ordering import global_row_number, global_running_sums
 
 PAIRS = [("u1", "a"), ("u1", "b"), ("u2", "a"), ("u2", "b"), ("u2", "c"), ("u3", "a"), ("u4", "c")]
@@ -52,6 +52,20 @@ def test_score_terms_are_summed_where_they_arise(spark):
     assert not re.search(r"hashpartitioning\(grouping#\d+, customer_id#\d+, item_i", plan)
 
 
+def test_affinity_features_are_looked_up_once_for_a_customer_and_product(spark):
+    target = spark.createDataFrame(
+        [(f"u|{i}", "p", "u", i % 2, False) for i in range(4)] + [("v|9", "p", "v", 1, True)],
+        "key string, product_id string, customer_id string, target int, is_later boolean",
+    )
+    scores = spark.createDataFrame([("brand", "u", "b", 0.25)], "grouping string, customer_id string, item string, score double")
+    items = spark.createDataFrame([("p", "brand", "b"), ("p", "lens", "x")], "product_id string, grouping string, item string")
+    table = modelling.cf_features(target, scores, items)
+    got = {r.key: (r.target, r.score_brand, r.score_lens) for r in table.collect()}
+    assert got == {**{f"u|{i}": (i % 2, 0.25, 0.0) for i in range(4)}, "v|9": (1, 0.0, 0.0)}
+    # Orders of one customer and product are not joined to the scores one by one.
+    assert not re.search(r"Aggregate\(keys=\[key#", _plan(table))
+
+
 def test_top_neighbours_tie_keeps_smallest_names(spark):
     # 13 items all bought by the same two customers: every similarity ties at 1.
     items = [f"i{k:02d}" for k in range(13)]
