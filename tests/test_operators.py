@@ -66,6 +66,17 @@ def test_affinity_features_are_looked_up_once_for_a_customer_and_product(spark):
     assert not re.search(r"Aggregate\(keys=\[key#", _plan(table))
 
 
+def test_equal_rows_are_paired_once_for_the_kernel_width(spark, monkeypatch):
+    # 1,650 rows of value 0 and 150 of each value from 1 to 9.
+    value = F.when(F.col("id") < 1500, 0).otherwise(F.col("id") % 10).cast("double")
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("key"), F.lit("p").alias("product_id"), value.alias("a"))
+    sizes, number = [], modelling.global_row_number
+    monkeypatch.setattr(modelling, "global_row_number", lambda df, *args, **more: sizes.append(df.count()) or number(df, *args, **more))
+    width = modelling.kernel_width(rows, ["a"], rounds=400).first()
+    assert sizes[0] <= 20
+    assert tuple(width) == pytest.approx((1 / 64, 1 / 16, 1), rel=1e-3)
+
+
 def test_top_neighbours_tie_keeps_smallest_names(spark):
     # 13 items all bought by the same two customers: every similarity ties at 1.
     items = [f"i{k:02d}" for k in range(13)]
