@@ -170,3 +170,18 @@ def test_all_points_of_a_grid_share_the_passes_over_the_rows(spark, monkeypatch)
     monkeypatch.setattr(linear, "_sums", lambda *args: passes.append(1) or sums(*args))
     found = family.measure(family, [(rows, rows)])
     assert len(found) == 350 and len(passes) < 350
+
+
+def test_rows_that_repeat_are_fitted_once_with_their_weight(spark, monkeypatch):
+    family, features, sizes = FAMILIES["elasticnet"](), ["a", "b", "c"], []
+    copies = _table(spark).withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("a") > 0, 5).otherwise(2))))
+    copies = copies.withColumn("key", F.concat("key", F.lit("|"), "copy"))
+    packed = ml.packed
+    monkeypatch.setattr(ml, "packed", lambda rows: sizes.append(rows.count()) or packed(rows))
+    tuned = ml.tuned(StoredRun(spark, stage_folder(spark, "test-weights")), family, copies, copies, features)
+    assert sizes == [80, 40, 120] and tuned.predictions.count() == copies.count()
+    stages = ml.scaling(copies, features)
+    each = [ml.labelled(copies.where(side), stages).cache() for side in ("is_fit", "not is_fit")]
+    alone = ml.point_metrics(family, [tuple(each)])
+    for p in tuned.tuning.collect():
+        assert all(abs(a - b) <= 0.03 for a, b in zip((p.auc, p.sens, p.spec), alone[0, p.place], strict=True))
