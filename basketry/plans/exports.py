@@ -114,13 +114,19 @@ EXPORT_VALIDATION_SQL = _validation_sql()
 
 
 def compare_tables(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: rows of each side, and rows found on one side only, repeats counted."""
-    rows = left.withColumn("_left", F.lit(1)).withColumn("_right", F.lit(0)).union(
-        right.withColumn("_left", F.lit(0)).withColumn("_right", F.lit(1))
-    )
-    counts = rows.groupBy(*[F.col(f"`{c}`") for c in left.columns]).agg(
-        F.sum("_left").alias("_left"), F.sum("_right").alias("_right")
-    )
+    """One row: rows of each side, and rows found on one side only, repeats counted.
+
+    Rows are matched by 128 bits of hashes, so only these are shuffled, not whole rows.
+    """
+
+    def prints(table: DataFrame, n_left: int, n_right: int) -> DataFrame:
+        # A hash passes over nulls, so it also takes which values are null.
+        values = [part for c in table.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+        hashes = [F.xxhash64(F.lit(i), *values).alias(f"_hash{i}") for i in range(2)]
+        return table.select(*hashes, F.lit(n_left).alias("_left"), F.lit(n_right).alias("_right"))
+
+    rows = prints(left, 1, 0).union(prints(right, 0, 1))
+    counts = rows.groupBy("_hash0", "_hash1").agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
     totals = {"rows_written": F.col("_left"), "rows_read": F.col("_right"), "differing": F.abs(F.col("_left") - F.col("_right"))}
     return counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(name) for name, n in totals.items()])
 

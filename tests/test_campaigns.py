@@ -97,6 +97,15 @@ def test_csv_keeps_text_numbers_and_times(spark, tmp_path):
     assert exports.compare_tables(table, stored.where("a <> ''")).first().differing > 0
 
 
+def test_tables_are_compared_without_a_shuffle_of_whole_rows(spark):
+    schema = "a string, b string"
+    left, right = spark.createDataFrame([("x", None)] * 2, schema), spark.createDataFrame([("x", None), (None, "x")], schema)
+    compared = exports.compare_tables(left, right)
+    assert tuple(compared.first()) == (2, 2, 2)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_hash0" in plan and "hashpartitioning(a#" not in plan
+
+
 def test_csv_handover_reads_back_ten_equal_tables(spark, odd):
     report = exports.csv_handover(spark, odd).collect()
     assert len(report) == 10
