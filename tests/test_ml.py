@@ -185,3 +185,12 @@ def test_rows_that_repeat_are_fitted_once_with_their_weight(spark, monkeypatch):
     alone = ml.point_metrics(family, [tuple(each)])
     for p in tuned.tuning.collect():
         assert all(abs(a - b) <= 0.03 for a, b in zip((p.auc, p.sens, p.spec), alone[0, p.place], strict=True))
+
+
+def test_the_radial_kernel_maps_rows_once_for_all_costs(spark, monkeypatch):
+    family, maps, transform = FAMILIES["svm_rbf"](), [], ml.FourierFeatures._transform
+    monkeypatch.setattr(ml.FourierFeatures, "_transform", lambda self, df: maps.append(1) or transform(self, df))
+    table = _table(spark)
+    assert ml.tuning_table(family, table, ml.scaling(table, ["a", "b", "c"])).count() == len(family.points) == 2
+    # Once for the rows that are fitted and once for those that are measured.
+    assert len(maps) == 2
