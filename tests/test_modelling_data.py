@@ -220,3 +220,15 @@ def test_training_job_writes_tables_of_the_given_size(spark, small, tmp_path):
     assert 10 <= both.select("customer_id").distinct().count() <= 12
     assert both.where("target = 0").groupBy("key").count().agg(F.max("count")).first()[0] <= 3
     assert both.where("target = 0").select("product_id").distinct().count() <= 10
+
+
+def test_features_of_offered_pairs_need_no_join_of_the_pairs_with_themselves(spark):
+    offered = spark.createDataFrame([("c1|", "p1", "c1", 0, False), ("c1|", "p2", "c1", 0, False)], "key string, product_id string, customer_id string, target int, is_later boolean")
+    scores = spark.createDataFrame([("brand", "c1", "b2", 0.5)], "grouping string, customer_id string, item string, score double")
+    items = spark.createDataFrame([("p1", "brand", "b1"), ("p2", "brand", "b2")], "product_id string, grouping string, item string")
+    packs = spark.createDataFrame([("p1", 30), ("p2", 90)], "product_id string, pack_qty int")
+    tenure = spark.createDataFrame([("c1", 7), ("c2", 8)], "customer_id string, tenure int")
+    table = mdl.with_features(mdl.cf_features(offered, scores, items), packs, tenure)
+    assert sorted((r.product_id, r.score_brand, r.pack_qty, r.tenure) for r in table.collect()) == [("p1", 0.0, 30, 7), ("p2", 0.5, 90, 7)]
+    # Such a join would send all pairs to every executor, by way of the driver.
+    assert not [line for line in table._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [key#" in line]
