@@ -194,3 +194,18 @@ def test_the_radial_kernel_maps_rows_once_for_all_costs(spark, monkeypatch):
     assert ml.tuning_table(family, table, ml.scaling(table, ["a", "b", "c"])).count() == len(family.points) == 2
     # Once for the rows that are fitted and once for those that are measured.
     assert len(maps) == 2
+
+
+def test_polynomial_machines_fitted_together_measure_as_those_of_spark(spark):
+    family = ml.polynomial_svm(3, {"degree": [2], "scale": [0.1], "cost": [0.05, 0.25]})
+    rows = ml.labelled(_table(spark, 300), ml.scaling(_table(spark, 300), ["a", "b", "c"])).cache()
+    splits = [(rows.where("hash(key) % 3 != 0").cache(), rows.where("hash(key) % 3 = 0").cache())]
+    together = family.measure(family, splits)
+
+    def stages(point, size):
+        return [*ml.polynomial_map(3, point["degree"], point["scale"]), *ml.calibrated_svm(point["cost"], size)]
+
+    alone = ml.point_metrics(ml.Family("alone", family.points, stages), splits)
+    assert together.keys() == alone.keys() == {(0, 0), (0, 1)}
+    for place, measures in alone.items():
+        assert all(abs(a - b) <= 0.03 for a, b in zip(together[place], measures, strict=True))
